@@ -27,7 +27,11 @@ REPORT_COLUMNS = ["run_id", "member_id", "pages", "pages_kept", "records", "stop
 
 def load_report(raw_pages: DataFrame) -> DataFrame:
     """Per fetch sequence: pages landed and kept, records read, and why reading stopped."""
-    pages = pages_with_stops(raw_pages)
+    return report_from_pages(pages_with_stops(raw_pages))
+
+
+def report_from_pages(pages: DataFrame) -> DataFrame:
+    """:func:`load_report` over pages already classified by ``pages_with_stops``."""
     return (
         pages.groupBy(*SEQUENCE)
         .agg(

@@ -99,14 +99,18 @@ def pages_with_stops(raw_pages: DataFrame) -> DataFrame:
     return _attach_stops(classify_pages(latest_pages(raw_pages)))
 
 
-def page_records(raw_pages: DataFrame) -> DataFrame:
+def records_of(pages: DataFrame) -> DataFrame:
     """One row per element of ``dados`` of every kept page: keys, ``pos``, ``fetched_at``, ``record``."""
-    kept = pages_with_stops(raw_pages).filter("kept")
-    return kept.select(
+    return pages.filter("kept").select(
         "run_id", "member_id", "page", "fetched_at", F.posexplode("dados").alias("pos", "record")
     )
 
 
+def page_records(raw_pages: DataFrame) -> DataFrame:
+    """Records of the kept pages of landed (raw) pages."""
+    return records_of(pages_with_stops(raw_pages))
+
+
 def _field(name: str, type_: str = "string") -> Column:
     return F.try_variant_get(F.col("record"), f"$.{name}", type_)
 
@@ -115,13 +119,12 @@ def _has(name: str) -> Column:
     return _field(name, "variant").isNotNull()
 
 
-def expense_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame:
-    """Records of kept expense pages, with the fields the loader reads.
+def expense_fields(records: DataFrame, keep_record: bool = False) -> DataFrame:
+    """The fields the loader reads from expense records.
 
     ``doc_code`` is the code as text (a JSON number keeps its digits), ``amount`` is
     rounded half up to cents. With ``keep_record`` the VARIANT record is kept too.
     """
-    recs = page_records(raw_pages.filter(F.col("member_id").isNotNull()))
     cols = [
         "run_id", "member_id", "page", "pos", "fetched_at",
         _field("codDocumento").alias("doc_code"),
@@ -129,12 +132,11 @@ def expense_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFram
         _field("valorDocumento", "decimal(18,2)").alias("amount"),
         _field("tipoDespesa").alias("category"),
     ]
-    return recs.select(*cols, *(["record"] if keep_record else []))
+    return records.filter(F.col("member_id").isNotNull()).select(*cols, *(["record"] if keep_record else []))
 
 
-def roster_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame:
-    """Records of kept roster pages, with presence flags for the optional keys."""
-    recs = page_records(raw_pages.filter(F.col("member_id").isNull()))
+def roster_fields(records: DataFrame, keep_record: bool = False) -> DataFrame:
+    """The fields the loader reads from roster records, with presence flags for optional keys."""
     cols = [
         "run_id", "page", "pos", "fetched_at",
         _field("id", "bigint").alias("id"),
@@ -142,4 +144,14 @@ def roster_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame
         _field("siglaPartido").alias("party"), _has("siglaPartido").alias("has_party"),
         _field("siglaUf").alias("state"), _has("siglaUf").alias("has_state"),
     ]
-    return recs.select(*cols, *(["record"] if keep_record else []))
+    return records.filter(F.col("member_id").isNull()).select(*cols, *(["record"] if keep_record else []))
+
+
+def expense_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Decoded records of the kept expense pages of landed pages."""
+    return expense_fields(page_records(raw_pages.filter(F.col("member_id").isNotNull())), keep_record)
+
+
+def roster_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Decoded records of the kept roster pages of landed pages."""
+    return roster_fields(page_records(raw_pages.filter(F.col("member_id").isNull())), keep_record)
