@@ -37,6 +37,12 @@ def outlier_baseline(period: DataFrame, factor: int | Decimal = OUTLIER_FACTOR)
     uses instead of the rounded mean.
     """
     agg = period.agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_count"))
+    return baseline_from_totals(agg, factor)
+
+
+def baseline_from_totals(totals: DataFrame, factor: int | Decimal = OUTLIER_FACTOR) -> DataFrame:
+    """The outlier baseline from a one-row table of ``amount_sum`` and ``amount_count``."""
+    agg = totals
     mean = ratio(F.col("amount_sum"), F.col("amount_count"))
     return agg.select(
         mean.alias("mean_per_doc"),
@@ -54,28 +60,46 @@ def _above(baseline_attached: DataFrame) -> DataFrame:
     return baseline_attached.withColumn("is_outlier", F.coalesce((F.col("amount_count") > 0) & (lhs > rhs), F.lit(False)))
 
 
-def flag_outliers(candidates: DataFrame, period: DataFrame, factor: int | Decimal = OUTLIER_FACTOR) -> DataFrame:
+def flag_outliers(
+    candidates: DataFrame,
+    period: DataFrame | None,
+    factor: int | Decimal = OUTLIER_FACTOR,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
     """Candidates with the baseline columns attached and an ``is_outlier`` flag.
 
-    The baseline is a single aggregated row, so the broadcast cross join has a fixed size.
+    The baseline (computed from ``period`` unless given) is a single aggregated row, so
+    the broadcast cross join has a fixed size.
     """
-    return _above(candidates.crossJoin(F.broadcast(outlier_baseline(period, factor))))
+    baseline = baseline if baseline is not None else outlier_baseline(period, factor)
+    return _above(candidates.crossJoin(F.broadcast(baseline)))
 
 
-def outlier_summary(selected: DataFrame, period: DataFrame, factor: int | Decimal = OUTLIER_FACTOR) -> DataFrame:
+def outlier_summary(
+    selected: DataFrame,
+    period: DataFrame | None,
+    factor: int | Decimal = OUTLIER_FACTOR,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
     """The baseline and how many selected documents exceed it."""
-    counts = flag_outliers(selected, period, factor).agg(F.count_if("is_outlier").alias("n_outliers"))
+    baseline = baseline if baseline is not None else outlier_baseline(period, factor)
+    counts = flag_outliers(selected, None, factor, baseline).agg(F.count_if("is_outlier").alias("n_outliers"))
     return (
-        outlier_baseline(period, factor)
+        baseline
         .crossJoin(F.broadcast(counts))
         .select("mean_per_doc", "threshold", "n_outliers", (F.col("n_outliers") > 0).alias("has_outliers"))
     )
 
 
-def outlier_documents(selected: DataFrame, period: DataFrame, factor: int | Decimal = OUTLIER_FACTOR) -> DataFrame:
+def outlier_documents(
+    selected: DataFrame,
+    period: DataFrame | None,
+    factor: int | Decimal = OUTLIER_FACTOR,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
     """Selected documents above the threshold, largest amount first (ties by doc_id)."""
     return (
-        flag_outliers(selected, period, factor)
+        flag_outliers(selected, period, factor, baseline)
         .filter("is_outlier")
         .select("doc_id", "doc_date", "name", "amount", "category")
         .orderBy(F.col("amount").desc(), F.col("doc_id").asc())

@@ -69,3 +69,8 @@ class CommitLog:
         df.write.mode("overwrite").parquet(self.path(kind, key, ident))
         self.commit(kind, ident)
         return True
+
+    def write_table_once(self, kind: str, key: str, ident: str, df: DataFrame) -> DataFrame:
+        """:meth:`write_once`, then read the committed table back."""
+        self.write_once(kind, key, ident, df)
+        return self.spark.read.parquet(self.path(kind, key, ident))

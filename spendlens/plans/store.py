@@ -73,5 +73,4 @@ class Store:
 
     def write_table(self, kind: str, load_id: str, df: DataFrame) -> DataFrame:
         """Write a derived table of a load once (decoded pages, rejects, report) and read it back."""
-        self._write_once(kind, "load", load_id, df)
-        return self.spark.read.parquet(self.path(kind, "load", load_id))
+        return self.log.write_table_once(kind, "load", load_id, df)
