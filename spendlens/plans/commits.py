@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER = T.StructType([T.StructField("committed_at", T.TimestampType())])
+MARKER = T.StructType([
+    T.StructField("commit_kind", T.StringType()),
+    T.StructField("commit_id", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
 
 
 class CommitLog:
@@ -43,21 +46,18 @@ class CommitLog:
             markers = self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException:
             return {}
-        rows = (
-            markers.select("kind", F.col("id").cast("string").alias("id"), "committed_at")
-            .orderBy("committed_at", "id")
-            .collect()
-        )
+        # Ids come from the marker rows, not from folder names (which would be type-inferred).
+        rows = markers.select("commit_kind", "commit_id", "committed_at").orderBy("committed_at", "commit_id").collect()
         known: dict[str, list[str]] = {}
         for r in rows:
-            known.setdefault(r.kind, []).append(r.id)
+            known.setdefault(r.commit_kind, []).append(r.commit_id)
         return known
 
     def is_committed(self, kind: str, ident: str) -> bool:
         return ident in self.ids(kind)
 
     def commit(self, kind: str, ident: str) -> None:
-        marker = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], MARKER)
+        marker = self.spark.createDataFrame([(kind, ident, dt.datetime.now(dt.timezone.utc))], MARKER)
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/kind={kind}/id={ident}")
         if self._known is not None:
             self._known.setdefault(kind, []).append(ident)

@@ -88,8 +88,13 @@ def run_stream(
     checkpoint: str,
     members_only: bool = False,
     max_files_per_trigger: int | None = None,
+    flush_at_end: bool = True,
 ) -> Store:
-    """Stream everything landed now (``availableNow``), then apply the remaining runs."""
+    """Stream everything landed now (``availableNow``).
+
+    With ``flush_at_end`` the input is complete once the stream has caught up, so the
+    newest run is applied too; otherwise it waits until a newer run lands.
+    """
     loader = RunByRunLoader(store, members_only=members_only)
     stream = read_pages_stream(spark, source, max_files_per_trigger)
     if members_only:
@@ -101,5 +106,5 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
-    loader.apply_sealed(final=True)
+    loader.apply_sealed(final=flush_at_end)
     return store
