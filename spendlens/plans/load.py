@@ -38,7 +38,7 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str) -> DataFr
     members_before = store.members()
     stored = store.expenses()
 
-    decoded = store.write_table("pages", load_id, pages.pages_with_stops(raw_pages).drop("body"))
+    decoded = store.write_table("pages", load_id, pages.pages_with_stops(raw_pages))
     records = pages.records_of(decoded)
     roster = pages.roster_fields(records, keep_record=True)
     expenses_in = pages.expense_fields(records, keep_record=True)

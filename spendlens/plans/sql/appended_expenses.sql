@@ -2,7 +2,7 @@
 WITH ranked AS (
     SELECT *, ROW_NUMBER() OVER (
         PARTITION BY run_id, member_id, page
-        ORDER BY fetched_at DESC NULLS LAST, status DESC NULLS LAST, body DESC NULLS LAST, error DESC NULLS LAST) AS copy
+        ORDER BY fetched_at DESC NULLS LAST, status DESC NULLS LAST, sha256(body) DESC NULLS LAST, error DESC NULLS LAST) AS copy
     FROM raw_pages
 ),
 pages AS (SELECT * EXCLUDE (copy) FROM ranked WHERE copy = 1),

@@ -32,25 +32,6 @@ NO_RECORDS = "no_records"
 NO_STOP = "none"
 
 
-def latest_pages(raw_pages: DataFrame) -> DataFrame:
-    """One row per (run_id, member_id, page): the copy with the latest ``fetched_at``.
-
-    Identical copies count once. Ties on ``fetched_at`` are broken by the other columns so
-    the choice is deterministic. ``member_id`` null (the roster) is a key value of its own.
-    """
-    w = Window.partitionBy(*PAGE_KEY).orderBy(
-        F.col("fetched_at").desc_nulls_last(),
-        F.col("status").desc_nulls_last(),
-        F.col("body").desc_nulls_last(),
-        F.col("error").desc_nulls_last(),
-    )
-    return (
-        raw_pages.withColumn("_copy", F.row_number().over(w))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
-
-
 def stop_reason(status: Column, body: Column, parsed: Column, dados: Column) -> Column:
     """Why a page is terminal, or null when it is not."""
     return (
@@ -61,18 +42,60 @@ def stop_reason(status: Column, body: Column, parsed: Column, dados: Column) ->
     )
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``dados`` (array of VARIANT records), ``reason`` and ``terminal`` to each page."""
+def parse_pages(raw_pages: DataFrame) -> DataFrame:
+    """Parses every landed row once: adds ``dados`` (array of VARIANT records), ``reason``
+    and ``terminal``, and replaces the body text by its SHA-256 digest.
+
+    Parsing happens before deduplication on purpose: predicates on the parsed columns
+    cannot be pushed below the deduplicating window, so the parse is never repeated
+    inside pushed-down filters, and the shuffle carries parsed records, not text.
+    """
     parsed = F.try_parse_json(F.col("body"))
+    dados = F.try_variant_get(F.col("_parsed"), "$.dados", "array<variant>")
     return (
-        pages.withColumn("_parsed", parsed)
-        .withColumn("dados", F.try_variant_get(F.col("_parsed"), "$.dados", "array<variant>"))
+        raw_pages.withColumn("_parsed", parsed)
+        .withColumn("dados", dados)
         .withColumn("reason", stop_reason(F.col("status"), F.col("body"), F.col("_parsed"), F.col("dados")))
         .withColumn("terminal", F.col("reason").isNotNull())
-        .drop("_parsed")
+        .withColumn("body_digest", F.sha2(F.col("body"), 256))
+        .drop("_parsed", "body")
+    )
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """One row per (run_id, member_id, page): the copy with the latest ``fetched_at``.
+
+    Identical copies count once. Ties on ``fetched_at`` are broken by status, body
+    (its digest) and error, so the choice is deterministic. ``member_id`` null (the
+    roster) is a key value of its own. Planned as ``row_number() == 1``, which keeps
+    only the first copy per key on each map task before the shuffle.
+    """
+    w = Window.partitionBy(*PAGE_KEY).orderBy(
+        F.col("fetched_at").desc_nulls_last(),
+        F.col("status").desc_nulls_last(),
+        F.col("body_digest").desc_nulls_last(),
+        F.col("error").desc_nulls_last(),
+    )
+    return (
+        pages.withColumn("_copy", F.row_number().over(w))
+        .filter(F.col("_copy") == 1)
+        .drop("_copy")
     )
 
 
+def classify_pages(raw_pages: DataFrame) -> DataFrame:
+    """Deduplicated landed pages with their parsed records and terminal flag.
+
+    Pages are hash-partitioned on the page key *before* parsing: the deduplicating
+    window needs that distribution anyway (so no shuffle is added), and the JSON parse,
+    the heaviest step, then runs on every shuffle partition instead of on however few
+    splits the landed files happen to have. The partition count is explicit so
+    adaptive execution keeps the parse spread out.
+    """
+    n = int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return latest_pages(parse_pages(raw_pages.repartition(n, *PAGE_KEY)))
+
+
 def stop_pages(classified: DataFrame) -> DataFrame:
     """First terminal page and its reason per sequence (sequences without one are absent)."""
     first = F.min(F.struct(F.col("page"), F.col("reason")))
@@ -95,8 +118,11 @@ def _attach_stops(classified: DataFrame) -> DataFrame:
 
 
 def pages_with_stops(raw_pages: DataFrame) -> DataFrame:
-    """Deduplicated, classified pages with their sequence's stop page and a ``kept`` flag."""
-    return _attach_stops(classify_pages(latest_pages(raw_pages)))
+    """Deduplicated, classified pages with their sequence's stop page and a ``kept`` flag.
+
+    The body text is not carried; ``dados`` holds the parsed records.
+    """
+    return _attach_stops(classify_pages(raw_pages))
 
 
 def records_of(pages: DataFrame) -> DataFrame:
