@@ -43,7 +43,8 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 
 @dataclass(frozen=True)
 class FetchOptions:
-    """Paging, pacing and retry settings (defaults as the original collector)."""
+    """Paging, pacing and retry settings: 100 records a page, a 1 s pause after each
+    response, up to 5 retries with exponential backoff on throttling and server errors."""
 
     page_size: int = 100
     pause_seconds: float = 1.0

@@ -1,7 +1,7 @@
 """Scans of the stored tables with their declared schemas.
 
-Reading with an explicit schema skips inference and makes the column types a
-contract of the loader rather than a property of whichever file is read first.
+Reading with an explicit schema skips inference and makes the column types part of
+the loader's interface rather than a property of whichever file is read first.
 """
 
 from __future__ import annotations

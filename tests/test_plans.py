@@ -35,7 +35,4 @@ def test_analytics_run_no_python(spark, sf001):
 def test_first_wins_is_limited_before_the_shuffle(spark, sf001):
     raw = read_raw_pages(spark, table_path(sf001, "raw_pages"))
     norm = ingest.normalize_expenses(pages.expense_records(raw))
-    text = spark.createDataFrame([], "x int")._jdf  # keep a session reference alive
-    plan = ingest.first_per_key(norm)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
-    assert text is not None
+    assert "WindowGroupLimit" in plan_text(ingest.first_per_key(norm))
