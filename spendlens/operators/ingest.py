@@ -111,21 +111,49 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str] = "doc_id", order: S
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def insert_absent(batch: DataFrame, stored: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet (the stored row always wins)."""
+def insert_absent(
+    batch: DataFrame, stored: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = None
+) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored yet (the stored row always wins).
+
+    By default this is a shuffle anti join, which moves every stored key. With
+    ``broadcast_keys_limit`` the batch's distinct keys are counted first (one job); when
+    there are at most that many, they are broadcast and the store's key column is
+    semi-joined against them map-side, so the store is scanned but never shuffled and
+    only the stored keys that collide meet the batch. Beyond the limit the shuffle join
+    is used.
+    """
+    if broadcast_keys_limit is not None:
+        keys = batch.select(key).distinct()
+        if keys.count() <= broadcast_keys_limit:
+            hits = stored.select(key).join(F.broadcast(keys), key, "left_semi")
+            return batch.join(hits, key, "left_anti")
     return batch.join(stored.select(key), key, "left_anti")
 
 
-def new_expenses(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def new_expenses(candidates: DataFrame, stored: DataFrame, broadcast_keys_limit: int | None = None) -> DataFrame:
     """First-wins by code among candidates, minus codes already stored, as expense rows."""
     winners = first_per_key(candidates, "doc_id", RECORD_ORDER)
-    return insert_absent(winners, stored).select("doc_id", "member_id", "doc_date", "amount", "category")
+    return insert_absent(winners, stored, "doc_id", broadcast_keys_limit).select(
+        "doc_id", "member_id", "doc_date", "amount", "category"
+    )
 
 
-def appended_expenses(normalized: DataFrame, stored: DataFrame, lookback_days: int | None = 0) -> DataFrame:
-    """The expense rows one load appends: mark filter, first-wins, insert-if-absent."""
-    kept = incremental_filter(normalized, high_water_marks(stored), lookback_days)
-    return new_expenses(kept, stored)
+def appended_expenses(
+    normalized: DataFrame,
+    stored: DataFrame,
+    lookback_days: int | None = 0,
+    marks: DataFrame | None = None,
+    broadcast_keys_limit: int | None = None,
+) -> DataFrame:
+    """The expense rows one load appends: mark filter, first-wins, insert-if-absent.
+
+    ``marks`` may be given when they are maintained elsewhere (see
+    :meth:`spendlens.plans.store.Store.marks`); otherwise they are computed from ``stored``.
+    """
+    marks = marks if marks is not None else high_water_marks(stored)
+    kept = incremental_filter(normalized, marks, lookback_days)
+    return new_expenses(kept, stored, broadcast_keys_limit)
 
 
 def appended_without_marks(normalized: DataFrame, stored: DataFrame) -> DataFrame:

@@ -33,10 +33,18 @@ def load_id_for(raw_pages: DataFrame) -> str:
     return "runs-" + "_".join(str(r) for r in runs) if runs else "runs-none"
 
 
-def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str) -> DataFrame:
+# Largest number of distinct incoming codes that is broadcast to check against the store
+# (a few tens of MB); larger loads use a shuffle join.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def collect_and_load(
+    store: Store, raw_pages: DataFrame, load_id: str, broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+) -> DataFrame:
     """Load landed pages into the store and return the expense store after the load."""
     members_before = store.members()
     stored = store.expenses()
+    marks = store.marks()
 
     decoded = store.write_table("pages", load_id, pages.pages_with_stops(raw_pages))
     records = pages.records_of(decoded)
@@ -46,7 +54,9 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str) -> DataFr
     store.write_table("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
     store.write_table("reports", load_id, loadstats.report_from_pages(decoded))
 
-    appended = ingest.appended_expenses(ingest.normalize_expenses(expenses_in), stored)
+    appended = ingest.appended_expenses(
+        ingest.normalize_expenses(expenses_in), stored, marks=marks, broadcast_keys_limit=broadcast_keys_limit
+    )
     store.append_expenses(appended, load_id)
 
     refreshed = ingest.roster_refresh(ingest.normalize_members(roster), members_before)

@@ -7,6 +7,7 @@ Layout under one root folder::
     pages/load=<id>/         decoded pages of a load (written once, then reused)
     rejects/load=<id>/       records set aside by a load, with reasons
     reports/load=<id>/       the load report (one row per fetch sequence)
+    marks/after=<id>/        latest stored date per member after each batch
     _commits/kind=<k>/id=<id>/   one marker row per committed write
 
 Writes go through a :class:`~spendlens.plans.commits.CommitLog`: each goes to a folder
@@ -22,7 +23,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from spendlens import schemas
+from spendlens.operators.ingest import high_water_marks
 from spendlens.plans.commits import CommitLog
 
 
@@ -64,8 +68,35 @@ class Store:
         return self.base_expenses.unionByName(appended)
 
     def append_expenses(self, rows: DataFrame, batch_id: str) -> bool:
-        """Append one complete batch; returns False when the batch was committed before."""
-        return self._write_once("expenses", "batch", batch_id, rows.select(*schemas.EXPENSE_COLUMNS))
+        """Append one complete batch, then fold it into the marks table.
+
+        Returns False when the batch was committed before.
+        """
+        marks_before = self.marks()
+        written = self._write_once("expenses", "batch", batch_id, rows.select(*schemas.EXPENSE_COLUMNS))
+        batch = self.spark.read.schema(schemas.EXPENSES).parquet(self.path("expenses", "batch", batch_id))
+        merged = (
+            marks_before.unionByName(high_water_marks(batch))
+            .groupBy("member_id")
+            .agg(F.max("mark").alias("mark"))
+        )
+        self._write_once("marks", "after", batch_id, merged)
+        return written
+
+    def marks(self) -> DataFrame:
+        """Latest stored date per member, kept as a table of one row per member.
+
+        The table is rewritten after each appended batch from the previous table and the
+        batch alone, so a load never rescans the whole expense store for its marks. When
+        the table is missing or behind the latest batch (a load stopped between the two
+        writes), the marks are recomputed from the expenses.
+        """
+        batches = self.commits("expenses")
+        if not batches:
+            return high_water_marks(self.base_expenses)
+        if batches[-1] in self.commits("marks"):
+            return self.spark.read.parquet(self.path("marks", "after", batches[-1])).select("member_id", "mark")
+        return high_water_marks(self.expenses())
 
     def write_members(self, members: DataFrame, snapshot_id: str) -> bool:
         """Write a complete members snapshot; returns False when it was committed before."""

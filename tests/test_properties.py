@@ -64,3 +64,32 @@ def test_period_filter_bounds(spark, sf001):
     led = analytics.ledger(spark, sf001)
     months = [r.month for r in in_period(led, "2023-02", "2023-02").select("month").distinct().collect()]
     assert months in ([], ["2023-02"])
+
+
+def test_insert_absent_paths_agree_and_the_store_is_not_shuffled(spark, sf001):
+    from spendlens.operators import ingest
+    from spendlens.sources import pages
+    from tests.test_plans import plan_text
+
+    raw = load._raw(spark, sf001)
+    stored = read_expenses(spark, table_path(sf001, "expenses"))
+    winners = ingest.first_per_key(ingest.normalize_expenses(pages.expense_records(raw)))
+    shuffled = ingest.insert_absent(winners, stored)
+    broadcast = ingest.insert_absent(winners, stored, broadcast_keys_limit=10_000_000)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    lines = plan_text(broadcast).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "expenses.parquet" in line)
+    # The store's key scan feeds a map-side semi join with the broadcast batch keys, with no shuffle between.
+    parents = [line.strip() for line in lines[max(0, scan - 3):scan]]
+    assert any(p.lstrip(":+- ").startswith("BroadcastHashJoin") and "LeftSemi" in p for p in parents)
+    assert not any("Exchange hashpartitioning" in p for p in parents)
+
+
+def test_maintained_marks_equal_recomputed_marks(spark, sf001):
+    from spendlens.operators import ingest
+
+    store = load.open_store(spark, sf001)
+    load.sequential_run_load(store, load._raw(spark, sf001))
+    maintained = sorted(map(tuple, store.marks().collect()))
+    recomputed = sorted(map(tuple, ingest.high_water_marks(store.expenses()).collect()))
+    assert maintained == recomputed
