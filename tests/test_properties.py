@@ -80,7 +80,7 @@ def test_insert_absent_paths_agree_and_the_store_is_not_shuffled(spark, sf001):
     lines = plan_text(broadcast).splitlines()
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "expenses.parquet" in line)
     # The store's key scan feeds a map-side semi join with the broadcast batch keys, with no shuffle between.
-    parents = [line.strip() for line in lines[max(0, scan - 3):scan]]
+    parents = [line.strip() for line in lines[max(0, scan - 4):scan]]
     assert any(p.lstrip(":+- ").startswith("BroadcastHashJoin") and "LeftSemi" in p for p in parents)
     assert not any("Exchange hashpartitioning" in p for p in parents)
 
