@@ -72,15 +72,22 @@ def period_condition(start: str | None = None, end: str | None = None, date_col:
 def in_period(ledger: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Ledger rows whose month lies in ``[start, end]`` (``yyyy-MM``; ``None`` = open).
 
-    Filters both the date range (pushed to the expense scan) and the month text (which
-    prunes partitions when the ledger was written partitioned by month).
+    Filters the date range, which Catalyst pushes into the expense scan. A ledger stored
+    partitioned by month is pruned by :func:`month_partition_condition` at read time.
     """
-    cond = period_condition(start, end)
+    return ledger.filter(period_condition(start, end))
+
+
+def month_partition_condition(start: str | None = None, end: str | None = None, month_col: str = "month") -> Column:
+    """The month range as a predicate on a ``yyyy-MM`` partition column (prunes folders)."""
+    if start is not None and end is not None and month_start(start) > month_start(end):
+        return F.lit(False)
+    cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("month") >= F.lit(start))
+        cond = cond & (F.col(month_col) >= F.lit(start))
     if end is not None:
-        cond = cond & (F.col("month") <= F.lit(end))
-    return ledger.filter(cond)
+        cond = cond & (F.col(month_col) <= F.lit(end))
+    return cond
 
 
 def in_parties(df: DataFrame, parties: Sequence[str] | None = None) -> DataFrame:

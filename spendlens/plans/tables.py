@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spendlens import schemas
+from spendlens.operators.ledger import month_partition_condition
 
 
 def _write_by_month(df: DataFrame, path: str) -> None:
@@ -28,9 +29,10 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     _write_by_month(ledger.select(*schemas.LEDGER_COLUMNS), path)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger written by :func:`write_ledger`; month filters prune folders."""
-    return spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
+def read_ledger(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Read a ledger written by :func:`write_ledger`, only the month folders of ``[start, end]``."""
+    ledger = spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
+    return ledger.filter(month_partition_condition(start, end)) if start or end else ledger
 
 
 EXPORT = T.StructType(

@@ -36,3 +36,16 @@ def test_first_wins_is_limited_before_the_shuffle(spark, sf001):
     raw = read_raw_pages(spark, table_path(sf001, "raw_pages"))
     norm = ingest.normalize_expenses(pages.expense_records(raw))
     assert "WindowGroupLimit" in plan_text(ingest.first_per_key(norm))
+
+
+def test_written_ledger_reads_only_the_months_asked_for(spark, sf001):
+    from spendlens.plans import tables
+    from spendlens.plans.workspace import new_workspace
+
+    path = new_workspace(spark, "ledger-test")
+    tables.write_ledger(analytics.ledger(spark, sf001), path)
+    df = tables.read_ledger(spark, path, "2023-01", "2023-03")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(month" in text and "(month#" in text
+    months = sorted(r.month for r in df.select("month").distinct().collect())
+    assert months and all("2023-01" <= m <= "2023-03" for m in months)
