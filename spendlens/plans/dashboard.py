@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from spendlens.operators import drilldown, spending
 from spendlens.operators.ledger import MAX_SELECTED, in_parties, in_period, select_members
 from spendlens.plans.analytics import DEFAULT_MEMBER_IDS, labels_of, ledger
-from spendlens.plans.commits import CommitLog
 from spendlens.plans.workspace import new_workspace
 from spendlens.sources.tables import read_members, table_path
 
@@ -76,15 +75,19 @@ def dashboard_report(
     labels: Sequence[str] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write every section of one refresh under ``out_dir``; returns (section, rows, path)."""
-    out_dir = out_dir or new_workspace(spark, "dashboard")
-    log = CommitLog(spark, out_dir)
+    """Write every section of one refresh under ``out_dir``; returns (section, rows, path).
+
+    Each refresh writes to a folder of its own; re-running it rewrites the same sections.
+    """
+    out_dir = (out_dir or new_workspace(spark, "dashboard")).rstrip("/")
     if labels is None:
         labels = labels_of(read_members(spark, table_path(tables_dir, "members")), DEFAULT_MEMBER_IDS)
     led = ledger(spark, tables_dir)
-    cube = log.write_table_once("cube", "refresh", "1", period_cube(in_period(led, start, end)))
+    period_cube(in_period(led, start, end)).write.mode("overwrite").parquet(f"{out_dir}/cube")
+    cube = spark.read.parquet(f"{out_dir}/cube")
     index = []
     for section, df in dashboard_sections(led, cube, labels, start, end, parties).items():
-        written = log.write_table_once(section, "refresh", "1", df)
-        index.append((section, written.count(), log.path(section, "refresh", "1")))
+        path = f"{out_dir}/{section}"
+        df.write.mode("overwrite").parquet(path)
+        index.append((section, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "section string, rows bigint, path string")
