@@ -215,3 +215,22 @@ def load_member_summary(records: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(F.col("_kept") & ~F.col("_stored") & ~F.col("_appended")).alias("repeated"),
         F.count_if("_appended").alias("appended"),
     )
+
+
+def member_party_history(roster: DataFrame) -> DataFrame:
+    """Every (member, party) the readable roster pages showed, with the runs and times seen.
+
+    A member who switched party has one row per party; ``party`` keeps the roster default
+    for an absent key and stays null for an explicit null.
+    """
+    return (
+        normalize_members(roster)
+        .groupBy("member_id", "party")
+        .agg(
+            F.min("run_id").alias("first_run"),
+            F.max("run_id").alias("last_run"),
+            F.count_distinct("run_id").alias("n_runs"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum
@@ -43,3 +43,38 @@ def namesake_groups(members: DataFrame, expenses: DataFrame) -> DataFrame:
     return shared.join(totals, "name", "left").select(
         "name", "member_ids", "n_members", F.coalesce("total", F.lit(0).cast("decimal(38,2)")).alias("total")
     )
+
+
+def category_key(category: Column | str = "category") -> Column:
+    """Category text compared without case, accents (composed or not) or a trailing space or period.
+
+    Uses the ICU ``UNICODE_CI_AI`` collation, so the comparison runs in the JVM.
+    """
+    c = F.col(category) if isinstance(category, str) else category
+    return F.collate(F.regexp_replace(F.trim(c), r"\.+$", ""), "UNICODE_CI_AI")
+
+
+def category_variant_groups(ledger: DataFrame) -> DataFrame:
+    """Category texts that differ only in case, accents or trailing punctuation.
+
+    Exact-text grouping (used everywhere else) splits such spellings; this shows each
+    group with its variants, documents and spend. ``canonical`` is the lowest variant in
+    code-point order. Only groups with two or more distinct texts are listed.
+    """
+    per_text = (
+        ledger.filter(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count("*").alias("n_docs"), F.sum("amount").alias("total"))
+    )
+    return (
+        per_text.groupBy(category_key("category").alias("_key"))
+        .agg(
+            F.min(F.col("category").cast("string")).alias("canonical"),
+            F.array_sort(F.collect_list(F.col("category").cast("string"))).alias("variants"),
+            F.count("*").alias("n_variants"),
+            F.sum("n_docs").cast("long").alias("n_docs"),
+            money_sum("total").alias("total"),
+        )
+        .filter(F.col("n_variants") >= 2)
+        .drop("_key")
+    )

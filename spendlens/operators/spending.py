@@ -209,3 +209,22 @@ def approx_party_spenders(period: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(money_sum().alias("total"), F.approx_count_distinct("name", rsd).cast("double").alias("n_members_est"))
         .withColumn("mean_per_member_est", ratio(F.col("total"), F.col("n_members_est")))
     )
+
+
+def refund_summary(period: DataFrame) -> DataFrame:
+    """Per member label and category: claims, refunds (negative amounts), net and refund ratio.
+
+    ``refund_ratio`` is refunded over claimed (both as positive numbers), null without claims.
+    """
+    amount = F.col("amount")
+    return (
+        period.filter(F.col("member_label").isNotNull() & F.col("category").isNotNull())
+        .groupBy("member_label", "category")
+        .agg(
+            money_sum(F.when(amount > 0, amount)).alias("claimed"),
+            money_sum(F.when(amount < 0, -amount)).alias("refunded"),
+            money_sum().alias("net"),
+            F.count_if(amount < 0).alias("n_refunds"),
+        )
+        .withColumn("refund_ratio", ratio(F.col("refunded"), F.col("claimed")))
+    )

@@ -220,3 +220,11 @@ def members_without_expenses(spark, tables_dir):
 
 def namesake_groups(spark, tables_dir):
     return quality.namesake_groups(_members(spark, tables_dir), _expenses(spark, tables_dir))
+
+
+def refund_summary(spark, tables_dir, start=None, end=None):
+    return spending.refund_summary(period(spark, tables_dir, start, end))
+
+
+def category_variant_groups(spark, tables_dir):
+    return quality.category_variant_groups(ledger(spark, tables_dir))

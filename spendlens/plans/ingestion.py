@@ -118,3 +118,7 @@ def members_to_refetch(spark, tables_dir):
 
 def load_member_summary(spark, tables_dir):
     return loadstats.load_member_summary(pages.expense_records(_raw(spark, tables_dir)), _stored(spark, tables_dir))
+
+
+def member_party_history(spark, tables_dir):
+    return loadstats.member_party_history(pages.roster_records(_raw(spark, tables_dir)))

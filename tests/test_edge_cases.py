@@ -131,3 +131,32 @@ def test_late_documents_and_lookback(spark):
     assert [(r.doc_id, r.days_late) for r in late] == [("late", 9)]
     wide = ingest.incremental_filter(norm, ingest.high_water_marks(stored), lookback_days=10)
     assert sorted(r.doc_id for r in wide.collect()) == ["late", "new"]
+
+
+def test_category_variant_groups_match_a_brute_force_grouping(spark, odd):
+    import unicodedata
+
+    from spendlens.operators import quality
+    from spendlens.plans import analytics
+
+    led = analytics.ledger(spark, odd)
+    got = {r.canonical: (r.variants, r.n_docs) for r in quality.category_variant_groups(led).collect()}
+
+    def fold(text):
+        base = unicodedata.normalize("NFD", text.strip().rstrip(".")).casefold()
+        return "".join(ch for ch in base if not unicodedata.combining(ch))
+
+    groups = {}
+    for r in led.groupBy("category").count().collect():
+        if r.category is not None:
+            groups.setdefault(fold(r.category), []).append((r.category, r["count"]))
+    expected = {min(c for c, _ in g): (sorted(c for c, _ in g), sum(n for _, n in g)) for g in groups.values() if len(g) > 1}
+    assert got == expected
+
+
+def test_refund_summary_on_hand_made_rows(spark):
+    rows = [("a", 1, day("2024-01-01"), D("100.00"), "X"), ("b", 1, day("2024-01-02"), D("-25.00"), "X"),
+            ("c", 1, day("2024-01-03"), None, "X"), ("d", 1, day("2024-01-04"), D("-5.00"), "Y")]
+    led = build_ledger(expenses_df(spark, rows), members_df(spark, [(1, "Ana", "PA", "SP")]))
+    got = {r.category: (r.claimed, r.refunded, r.net, r.n_refunds, r.refund_ratio) for r in spending.refund_summary(led).collect()}
+    assert got == {"X": (D("100.00"), D("25.00"), D("75.00"), 1, 0.25), "Y": (D("0.00"), D("5.00"), D("-5.00"), 1, None)}
