@@ -111,27 +111,42 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str] = "doc_id", order: S
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+# Largest number of distinct incoming codes broadcast to look them up in the store (a few
+# tens of MB); a larger batch is matched with a shuffle join instead.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def stored_keys_among(
+    stored: DataFrame, batch: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+) -> DataFrame:
+    """The distinct stored keys that also occur in ``batch``.
+
+    The store is the large side and the batch the small one. The batch's distinct keys
+    are counted first (one job); when there are at most ``broadcast_keys_limit`` of them
+    they are broadcast and the store's key column is semi-joined against them map-side,
+    so the store is scanned but never shuffled. Beyond the limit (or with ``None``) a
+    shuffle semi join is used.
+    """
+    keys = batch.select(key).distinct()
+    if broadcast_keys_limit is not None and keys.count() <= broadcast_keys_limit:
+        keys = F.broadcast(keys)
+    return stored.select(key).join(keys, key, "left_semi").distinct()
+
+
 def insert_absent(
-    batch: DataFrame, stored: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = None
+    batch: DataFrame, stored: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
 ) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet (the stored row always wins).
 
-    By default this is a shuffle anti join, which moves every stored key. With
-    ``broadcast_keys_limit`` the batch's distinct keys are counted first (one job); when
-    there are at most that many, they are broadcast and the store's key column is
-    semi-joined against them map-side, so the store is scanned but never shuffled and
-    only the stored keys that collide meet the batch. Beyond the limit the shuffle join
-    is used.
+    Only the stored keys that collide with the batch (see :func:`stored_keys_among`)
+    meet the batch, so the anti join is small.
     """
-    if broadcast_keys_limit is not None:
-        keys = batch.select(key).distinct()
-        if keys.count() <= broadcast_keys_limit:
-            hits = stored.select(key).join(F.broadcast(keys), key, "left_semi")
-            return batch.join(hits, key, "left_anti")
-    return batch.join(stored.select(key), key, "left_anti")
+    return batch.join(stored_keys_among(stored, batch, key, broadcast_keys_limit), key, "left_anti")
 
 
-def new_expenses(candidates: DataFrame, stored: DataFrame, broadcast_keys_limit: int | None = None) -> DataFrame:
+def new_expenses(
+    candidates: DataFrame, stored: DataFrame, broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+) -> DataFrame:
     """First-wins by code among candidates, minus codes already stored, as expense rows."""
     winners = first_per_key(candidates, "doc_id", RECORD_ORDER)
     return insert_absent(winners, stored, "doc_id", broadcast_keys_limit).select(
@@ -144,7 +159,7 @@ def appended_expenses(
     stored: DataFrame,
     lookback_days: int | None = 0,
     marks: DataFrame | None = None,
-    broadcast_keys_limit: int | None = None,
+    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
 ) -> DataFrame:
     """The expense rows one load appends: mark filter, first-wins, insert-if-absent.
 

@@ -19,6 +19,7 @@ from spendlens.operators.ingest import (
     latest_member_records,
     normalize_members,
     roster_reject_reason,
+    stored_keys_among,
 )
 from spendlens.sources.pages import NO_RECORDS, NO_STOP, SEQUENCE, pages_with_stops
 
@@ -85,20 +86,27 @@ def duplicate_landed_pages(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(roster: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Every decoded record that cannot be loaded, with its reason and JSON text.
+def roster_rejects(roster: DataFrame) -> DataFrame:
+    """Roster records without an id (``no_key``) or without a ``nome`` key (``no_name``).
 
-    ``roster`` and ``expenses`` are decoded records that still carry their VARIANT
-    ``record`` column.
+    ``roster`` holds decoded records that still carry their VARIANT ``record`` column.
     """
-    r = roster.withColumn("reason", roster_reject_reason(roster)).filter(F.col("reason").isNotNull()).select(
+    return roster.withColumn("reason", roster_reject_reason(roster)).filter(F.col("reason").isNotNull()).select(
         F.lit("roster").alias("source"), "run_id", F.lit(None).cast("long").alias("member_id"), "page", "pos",
         "reason", F.to_json("record").alias("raw"),
     )
-    e = expenses.withColumn("reason", expense_reject_reason(expenses)).filter(F.col("reason").isNotNull()).select(
+
+
+def expense_rejects(expenses: DataFrame) -> DataFrame:
+    """Dated expense records without a code (``no_key``) or with a bad date (``bad_date``)."""
+    return expenses.withColumn("reason", expense_reject_reason(expenses)).filter(F.col("reason").isNotNull()).select(
         F.lit("expense").alias("source"), "run_id", "member_id", "page", "pos", "reason", F.to_json("record").alias("raw"),
     )
-    return r.unionByName(e)
+
+
+def rejected_records(roster: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Every decoded record that cannot be loaded, with its reason and JSON text."""
+    return roster_rejects(roster).unionByName(expense_rejects(expenses))
 
 
 def doc_id_conflicts(normalized: DataFrame, stored: DataFrame) -> DataFrame:
@@ -201,7 +209,7 @@ def load_member_summary(records: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .withColumn("_kept", F.col("doc_id").isNotNull() & (F.col("mark").isNull() | (F.col("doc_date") > F.col("mark"))))
     )
-    stored_ids = stored.select("doc_id").distinct().withColumn("_stored", F.lit(True))
+    stored_ids = stored_keys_among(stored, rows.filter(F.col("doc_id").isNotNull())).withColumn("_stored", F.lit(True))
     rows = rows.join(stored_ids, "doc_id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     fresh = rows.filter(F.col("_kept") & ~F.col("_stored"))
     winners = first_per_key(fresh, "doc_id").select(*key, F.lit(True).alias("_appended"))

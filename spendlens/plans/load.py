@@ -33,13 +33,8 @@ def load_id_for(raw_pages: DataFrame) -> str:
     return "runs-" + "_".join(str(r) for r in runs) if runs else "runs-none"
 
 
-# Largest number of distinct incoming codes that is broadcast to check against the store
-# (a few tens of MB); larger loads use a shuffle join.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
 def collect_and_load(
-    store: Store, raw_pages: DataFrame, load_id: str, broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+    store: Store, raw_pages: DataFrame, load_id: str, broadcast_keys_limit: int | None = ingest.BROADCAST_KEYS_LIMIT
 ) -> DataFrame:
     """Load landed pages into the store and return the expense store after the load."""
     members_before = store.members()
@@ -102,13 +97,31 @@ def sequential_run_load_job(spark: SparkSession, tables_dir: str, root: str | No
 
 
 def roster_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh the members from the landed roster pages and write the new snapshot."""
+    """Refresh the members from the landed roster pages and write the new snapshot.
+
+    Roster records without an id or a name are written to the rejects beside it.
+    """
     store = open_store(spark, tables_dir, root)
-    roster = pages.roster_records(_raw(spark, tables_dir))
+    raw = _raw(spark, tables_dir).filter(F.col("member_id").isNull())
+    decoded = store.write_table("pages", "roster", pages.pages_with_stops(raw))
+    roster = pages.roster_fields(pages.records_of(decoded), keep_record=True)
+    store.write_table("rejects", "roster", loadstats.roster_rejects(roster))
     store.write_members(ingest.roster_refresh(ingest.normalize_members(roster), store.members()), "roster")
     return store.members()
 
 
+def rejected_records_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write every landed record that cannot be loaded, with its reason, beside the store."""
+    store = open_store(spark, tables_dir, root)
+    raw = _raw(spark, tables_dir)
+    decoded = store.write_table("pages", "all", pages.pages_with_stops(raw))
+    records = pages.records_of(decoded)
+    rejects = loadstats.rejected_records(
+        pages.roster_fields(records, keep_record=True), pages.expense_fields(records, keep_record=True)
+    )
+    return store.write_table("rejects", "all", rejects)
+
+
 def ledger_after_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed pages, then rebuild and write the ledger from the refreshed store."""
     store = open_store(spark, tables_dir, root)
