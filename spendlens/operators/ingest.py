@@ -116,21 +116,33 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str] = "doc_id", order: S
 BROADCAST_KEYS_LIMIT = 2_000_000
 
 
-def stored_keys_among(
-    stored: DataFrame, batch: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+def stored_rows_among(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str = "doc_id",
+    columns: Sequence[str] | None = None,
+    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
 ) -> DataFrame:
-    """The distinct stored keys that also occur in ``batch``.
+    """Stored rows (``columns``, default all) whose key also occurs in ``batch``.
 
     The store is the large side and the batch the small one. The batch's distinct keys
     are counted first (one job); when there are at most ``broadcast_keys_limit`` of them
-    they are broadcast and the store's key column is semi-joined against them map-side,
-    so the store is scanned but never shuffled. Beyond the limit (or with ``None``) a
-    shuffle semi join is used.
+    they are broadcast and the store is semi-joined against them map-side, so it is
+    scanned (only the needed columns) but never shuffled. Beyond the limit (or with
+    ``None``) a shuffle semi join is used.
     """
     keys = batch.select(key).distinct()
     if broadcast_keys_limit is not None and keys.count() <= broadcast_keys_limit:
         keys = F.broadcast(keys)
-    return stored.select(key).join(keys, key, "left_semi").distinct()
+    cols = list(columns) if columns is not None else stored.columns
+    return stored.select(*cols).join(keys, key, "left_semi")
+
+
+def stored_keys_among(
+    stored: DataFrame, batch: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
+) -> DataFrame:
+    """The distinct stored keys that also occur in ``batch`` (see :func:`stored_rows_among`)."""
+    return stored_rows_among(stored, batch, key, [key], broadcast_keys_limit).distinct()
 
 
 def insert_absent(

@@ -20,6 +20,7 @@ from spendlens.operators.ingest import (
     normalize_members,
     roster_reject_reason,
     stored_keys_among,
+    stored_rows_among,
 )
 from spendlens.sources.pages import NO_RECORDS, NO_STOP, SEQUENCE, pages_with_stops
 
@@ -116,8 +117,7 @@ def doc_id_conflicts(normalized: DataFrame, stored: DataFrame) -> DataFrame:
     """
     version = ["member_id", "doc_date", "amount", "category"]
     incoming = normalized.select("doc_id", *version, F.lit(False).alias("is_stored"))
-    arriving = incoming.select("doc_id").distinct()
-    kept_stored = stored.join(arriving, "doc_id", "left_semi").select("doc_id", *version, F.lit(True).alias("is_stored"))
+    kept_stored = stored_rows_among(stored, incoming, "doc_id", ["doc_id", *version]).withColumn("is_stored", F.lit(True))
     return (
         incoming.unionByName(kept_stored)
         .groupBy("doc_id")
