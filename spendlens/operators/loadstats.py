@@ -14,7 +14,6 @@ from spendlens.operators.ingest import (
     expense_reject_reason,
     first_per_key,
     high_water_marks,
-    incremental_filter,
     is_undated,
     latest_member_records,
     normalize_members,
