@@ -27,7 +27,7 @@ class FakeApi:
         if member == 2 and page == 1 and self.calls[key] == 1:
             return 503, ""
         n = 2 if member == 1 else 1
-        recs = [{"codDocumento": f"{member}-{page}", "dataDocumento": "2024-01-01"}] if page <= n else []
+        recs = [{"codDocumento": f"{member}-{page}", "dataDocumento": "2024-06-01"}] if page <= n else []
         return 200, json.dumps({"dados": recs})
 
 
@@ -62,3 +62,19 @@ def test_is_terminal():
     assert http.is_terminal(200, '{"dados":[]}')
     assert http.is_terminal(200, "[1]")
     assert not http.is_terminal(200, '{"dados":[{"a":1}]}')
+
+
+def test_collection_run_fetches_lands_and_loads(spark):
+    from spendlens.plans.collect import collection_run
+    from spendlens.plans.store import Store
+    from spendlens.plans.workspace import new_workspace
+    from tests.fixtures import expenses_df, members_df
+
+    store = Store(spark, new_workspace(spark, "collection-test"), members_df(spark), expenses_df(spark))
+    after = collection_run(store, 1, max_parallel=2, options=FAST, transport_factory=factory)
+    added = sorted(r.doc_id for r in after.collect() if not r.doc_id.startswith("d"))
+    assert added == ["1-1", "1-2", "2-1"]  # member 3 failed and is isolated
+    landed = spark.read.parquet(store.path("raw", "load", "run-1-expenses"))
+    assert landed.filter("member_id = 3").count() == 1
+    members = {r.member_id: r.name for r in store.members().collect()}
+    assert members[2] == "Bia" and members[3] == "Caio"
