@@ -3,7 +3,8 @@
 One load:
 
 1. decodes the landed pages once (dedup, terminal-page stop rule, JSON parse) and
-   writes them to the store, so every later step reads the decoded copy;
+   writes them to the store, so every later step reads the decoded copy (which also cuts
+   the lineage: a lost executor recomputes from that copy, not from the JSON);
 2. writes the rejected records and the load report;
 3. reads the high-water marks from the expenses stored *before* the load and appends
    the new documents as one batch;
@@ -41,13 +42,13 @@ def collect_and_load(
     stored = store.expenses()
     marks = store.marks()
 
-    decoded = store.write_table("pages", load_id, pages.pages_with_stops(raw_pages))
+    decoded = store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages))
     records = pages.records_of(decoded)
     roster = pages.roster_fields(records, keep_record=True)
     expenses_in = pages.expense_fields(records, keep_record=True)
 
-    store.write_table("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
-    store.write_table("reports", load_id, loadstats.report_from_pages(decoded))
+    store.write_derived("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
+    store.write_derived("reports", load_id, loadstats.report_from_pages(decoded))
 
     appended = ingest.appended_expenses(
         ingest.normalize_expenses(expenses_in), stored, marks=marks, broadcast_keys_limit=broadcast_keys_limit
@@ -103,9 +104,9 @@ def roster_refresh_job(spark: SparkSession, tables_dir: str, root: str | None =
     """
     store = open_store(spark, tables_dir, root)
     raw = _raw(spark, tables_dir).filter(F.col("member_id").isNull())
-    decoded = store.write_table("pages", "roster", pages.pages_with_stops(raw))
+    decoded = store.write_derived("pages", "roster", pages.pages_with_stops(raw))
     roster = pages.roster_fields(pages.records_of(decoded), keep_record=True)
-    store.write_table("rejects", "roster", loadstats.roster_rejects(roster))
+    store.write_derived("rejects", "roster", loadstats.roster_rejects(roster))
     store.write_members(ingest.roster_refresh(ingest.normalize_members(roster), store.members()), "roster")
     return store.members()
 
@@ -114,12 +115,12 @@ def rejected_records_job(spark: SparkSession, tables_dir: str, root: str | None
     """Write every landed record that cannot be loaded, with its reason, beside the store."""
     store = open_store(spark, tables_dir, root)
     raw = _raw(spark, tables_dir)
-    decoded = store.write_table("pages", "all", pages.pages_with_stops(raw))
+    decoded = store.write_derived("pages", "all", pages.pages_with_stops(raw))
     records = pages.records_of(decoded)
     rejects = loadstats.rejected_records(
         pages.roster_fields(records, keep_record=True), pages.expense_fields(records, keep_record=True)
     )
-    return store.write_table("rejects", "all", rejects)
+    return store.write_derived("rejects", "all", rejects)
 
 
 def ledger_after_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Layout under one root folder::
 
     members/snapshot=<id>/   a complete members table per refresh
     expenses/batch=<id>/     the expense rows one load appended
-    pages/load=<id>/         decoded pages of a load (written once, then reused)
+    pages/load=<id>/         decoded pages of a load (rewritten when a load is repeated)
     rejects/load=<id>/       records set aside by a load, with reasons
     reports/load=<id>/       the load report (one row per fetch sequence)
     marks/after=<id>/        latest stored date per member after each batch
@@ -103,5 +103,15 @@ class Store:
         return self._write_once("members", "snapshot", snapshot_id, members.select(*schemas.MEMBER_COLUMNS))
 
     def write_table(self, kind: str, load_id: str, df: DataFrame) -> DataFrame:
-        """Write a derived table of a load once (decoded pages, rejects, report) and read it back."""
+        """Write a table of a load once, committed (landed pages), and read it back."""
         return self.log.write_table_once(kind, "load", load_id, df)
+
+    def write_derived(self, kind: str, load_id: str, df: DataFrame) -> DataFrame:
+        """Write a table derived from a load's input (decoded pages, rejects, report) and read it back.
+
+        Derived tables are recomputed and rewritten whole when a load is repeated, so they
+        need no commit marker: a half-written one is simply replaced.
+        """
+        path = self.path(kind, "load", load_id)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)

@@ -43,28 +43,43 @@ class RunByRunLoader:
         self.apply: Callable[[DataFrame, int], None] = self._apply_roster if members_only else self._apply_full
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_table("landing", f"{batch_id:012d}", batch)
-
-    def landed(self) -> DataFrame | None:
-        paths = [self.store.path("landing", "load", b) for b in self.store.commits("landing")]
-        if not paths:
-            return None
-        return self.store.spark.read.parquet(*paths)
+        """Write the micro-batch once, then record which runs it holds (a few rows)."""
+        ident = f"{batch_id:012d}"
+        landed = self.store.write_table("landing", ident, batch)
+        runs = landed.select("run_id").distinct().withColumn("batch", F.lit(ident))
+        self.store.write_table("landed_runs", ident, runs)
+
+    def runs_landed(self) -> dict[int, list[str]]:
+        """Run id -> landed batches holding its pages, from the small per-batch run lists."""
+        idents = self.store.commits("landed_runs")
+        if not idents:
+            return {}
+        listing = self.store.spark.read.parquet(*[self.store.path("landed_runs", "load", i) for i in idents])
+        runs: dict[int, list[str]] = {}
+        for row in listing.collect():
+            runs.setdefault(row.run_id, []).append(row.batch)
+        return runs
+
+    def run_pages(self, run: int, batches: list[str]) -> DataFrame:
+        """The landed pages of one run, read only from the batches that hold it."""
+        paths = [self.store.path("landing", "load", b) for b in sorted(batches)]
+        return self.store.spark.read.parquet(*paths).filter(F.col("run_id") == run)
 
     def applied(self, run: int) -> bool:
         return self.store.is_committed("members", run_id_of(run))
 
     def apply_sealed(self, final: bool = False) -> list[int]:
-        """Apply every landed run that is sealed and not applied yet; returns the runs applied."""
-        landed = self.landed()
-        if landed is None:
-            return []
-        runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
+        """Apply every landed run that is sealed and not applied yet; returns the runs applied.
+
+        Work per run is bounded by that run's landed batches, not by everything landed.
+        """
+        landed = self.runs_landed()
+        runs = sorted(landed)
         sealed = runs if final else runs[:-1]
         done = []
         for run in sealed:
             if not self.applied(run):
-                self.apply(landed.filter(F.col("run_id") == run), run)
+                self.apply(self.run_pages(run, landed[run]), run)
                 done.append(run)
         return done
 
