@@ -79,127 +79,156 @@ def build_ledger_table(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def period_filter(spark, tables_dir, start=None, end=None):
+    """Ledger rows whose month lies in [start, end]."""
     return period(spark, tables_dir, start, end)
 
 
 def overview(spark, tables_dir, start=None, end=None):
+    """Total spend, distinct spenders and mean spend per spender of the period."""
     return spending.overview(period(spark, tables_dir, start, end))
 
 
 def party_ranking(spark, tables_dir, start=None, end=None):
+    """Spend, spenders and mean per spender of each party, ranked by total."""
     return spending.party_ranking(period(spark, tables_dir, start, end))
 
 
 def party_mean_vs_national(spark, tables_dir, start=None, end=None):
+    """Parties ranked by mean spend per spender, beside the period's overall mean."""
     return spending.party_mean_vs_national(period(spark, tables_dir, start, end))
 
 
 def top_members(spark, tables_dir, start=None, end=None):
+    """The three biggest spenders of the period by (name, party)."""
     return spending.top_members(period(spark, tables_dir, start, end))
 
 
 def member_spend_ranking(spark, tables_dir, start=None, end=None):
+    """Every (name, party) of the period ranked by total spend."""
     return spending.member_spend_ranking(period(spark, tables_dir, start, end))
 
 
 def top_members_by_party(spark, tables_dir, start=None, end=None):
+    """The three biggest spenders within each party."""
     return spending.top_members_by_party(period(spark, tables_dir, start, end))
 
 
 def top_members_by_month(spark, tables_dir, start=None, end=None):
+    """The three biggest spenders of each month."""
     return spending.top_members_by_month(period(spark, tables_dir, start, end))
 
 
 def period_overview_by_month(spark, tables_dir, start=None, end=None):
+    """Headline figures of each month of the period, as a trend."""
     return spending.period_overview_by_month(period(spark, tables_dir, start, end))
 
 
 def monthly_party_totals(spark, tables_dir, start=None, end=None):
+    """Spend, documents and spenders per month and party."""
     return spending.monthly_party_totals(period(spark, tables_dir, start, end))
 
 
 def monthly_category_totals(spark, tables_dir, start=None, end=None):
+    """Spend and documents per month and category."""
     return spending.monthly_category_totals(period(spark, tables_dir, start, end))
 
 
 def party_category_totals(spark, tables_dir, start=None, end=None):
+    """Spend per party and category with the category's share of the party."""
     return spending.party_category_totals(period(spark, tables_dir, start, end))
 
 
 def category_totals_national(spark, tables_dir, start=None, end=None):
+    """Spend per category across all members with its share of the whole."""
     return spending.category_totals_national(period(spark, tables_dir, start, end))
 
 
 def member_activity_summary(spark, tables_dir):
+    """One profile row per member id over the whole ledger."""
     return spending.member_activity_summary(ledger(spark, tables_dir))
 
 
 def approx_overview(spark, tables_dir, start=None, end=None):
+    """Headline figures with an estimated number of spenders (HyperLogLog++)."""
     return spending.approx_overview(period(spark, tables_dir, start, end))
 
 
 def approx_party_spenders(spark, tables_dir, start=None, end=None):
+    """Spend per party with an estimated number of spenders."""
     return spending.approx_party_spenders(period(spark, tables_dir, start, end))
 
 
 def filter_options(spark, tables_dir, start=None, end=None, parties=None):
+    """The values each dashboard filter offers, with their positions."""
     led = ledger(spark, tables_dir)
     return drilldown.filter_options(led, in_period(led, start, end), parties)
 
 
 def member_totals(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Total spend of each selected member label."""
     _, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.member_totals(sel)
 
 
 def outlier_summary(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """The outlier threshold of the period and how many selected documents exceed it."""
     per, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.outlier_summary(sel, per)
 
 
 def outlier_documents(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Selected documents above ten times the period's mean per document, largest first."""
     per, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.outlier_documents(sel, per)
 
 
 def category_totals(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Spend per category of each selected member label."""
     _, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.category_totals(sel)
 
 
 def category_breakdown(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Each selected member's major categories plus the folded long tail."""
     _, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.category_breakdown(sel)
 
 
 def monthly_series(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Monthly spend of each selected member label."""
     _, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.monthly_series(sel)
 
 
 def expense_detail(spark, tables_dir, start=None, end=None, parties=None, labels=None):
+    """Every selected document, newest first, with the amount as text."""
     _, sel = _selected(spark, tables_dir, start, end, parties, labels)
     return drilldown.expense_detail(sel)
 
 
 def category_index(spark, tables_dir):
+    """A stable colour slot for every category of the whole ledger."""
     return drilldown.category_index(ledger(spark, tables_dir))
 
 
 def outlier_documents_all_members(spark, tables_dir, start=None, end=None):
+    """Every period document above ten times the mean per document."""
     per = period(spark, tables_dir, start, end)
     return drilldown.outlier_documents_all_members(per)
 
 
 def outlier_counts_by_member(spark, tables_dir, start=None, end=None):
+    """Per member id, documents and outliers in the period."""
     return drilldown.outlier_counts_by_member(period(spark, tables_dir, start, end))
 
 
 def category_breakdown_all_members(spark, tables_dir, start=None, end=None):
+    """The long-tail category breakdown of every member label."""
     return drilldown.category_breakdown(period(spark, tables_dir, start, end))
 
 
 def monthly_series_all_members(spark, tables_dir, start=None, end=None):
+    """Monthly spend and documents of every member label."""
     return drilldown.monthly_series(period(spark, tables_dir, start, end), with_docs=True)
 
 
@@ -211,20 +240,25 @@ def expense_export(spark, tables_dir, start=None, end=None, path=None):
 
 
 def orphan_expenses(spark, tables_dir):
+    """Stored expenses whose member is missing from the members table."""
     return quality.orphan_expenses(_expenses(spark, tables_dir), _members(spark, tables_dir))
 
 
 def members_without_expenses(spark, tables_dir):
+    """Stored members with no stored expense."""
     return quality.members_without_expenses(_members(spark, tables_dir), _expenses(spark, tables_dir))
 
 
 def namesake_groups(spark, tables_dir):
+    """Names held by several member ids, with their combined spend."""
     return quality.namesake_groups(_members(spark, tables_dir), _expenses(spark, tables_dir))
 
 
 def refund_summary(spark, tables_dir, start=None, end=None):
+    """Claims, refunds, net and refund ratio per member label and category."""
     return spending.refund_summary(period(spark, tables_dir, start, end))
 
 
 def category_variant_groups(spark, tables_dir):
+    """Category spellings that differ only by case, accents or trailing punctuation."""
     return quality.category_variant_groups(ledger(spark, tables_dir))

@@ -35,22 +35,27 @@ def _roster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_expense_pages(spark, tables_dir):
+    """Records of the kept expense pages, one row per record."""
     return pages.expense_records(_raw(spark, tables_dir))
 
 
 def decode_roster_pages(spark, tables_dir):
+    """Records of the kept roster pages, with presence flags for optional keys."""
     return pages.roster_records(_raw(spark, tables_dir))
 
 
 def normalize_members(spark, tables_dir):
+    """Member rows from roster records, with defaults for absent party and state."""
     return _roster_members(spark, tables_dir)
 
 
 def normalize_expenses(spark, tables_dir):
+    """Typed expense rows; undated records dropped, unloadable ones excluded."""
     return _normalized(spark, tables_dir)
 
 
 def rejected_records(spark, tables_dir):
+    """Every record that cannot be loaded, with its reason (computed, not written)."""
     raw = _raw(spark, tables_dir)
     return loadstats.rejected_records(
         pages.roster_records(raw, keep_record=True), pages.expense_records(raw, keep_record=True)
@@ -58,67 +63,83 @@ def rejected_records(spark, tables_dir):
 
 
 def high_water_marks(spark, tables_dir):
+    """Latest stored document date per member."""
     return ingest.high_water_marks(_stored(spark, tables_dir))
 
 
 def incremental_filter(spark, tables_dir, lookback_days=0):
+    """Incoming rows dated after their member's mark (all rows without a mark)."""
     return ingest.incremental_filter(
         _normalized(spark, tables_dir), ingest.high_water_marks(_stored(spark, tables_dir)), lookback_days
     )
 
 
 def appended_expenses(spark, tables_dir):
+    """The rows one load appends: mark filter, first-wins, insert-if-absent."""
     return ingest.appended_expenses(_normalized(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def appended_without_marks(spark, tables_dir):
+    """What insert-if-absent alone would append, with no date mark."""
     return ingest.appended_without_marks(_normalized(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def late_documents(spark, tables_dir):
+    """Codes never stored because they arrived dated on or before the mark."""
     return ingest.late_documents(_normalized(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def load_report(spark, tables_dir):
+    """Per fetch sequence: pages, records and why reading stopped."""
     return loadstats.load_report(_raw(spark, tables_dir))
 
 
 def run_summary(spark, tables_dir):
+    """One monitoring line per collection run."""
     return loadstats.run_summary(_raw(spark, tables_dir))
 
 
 def duplicate_landed_pages(spark, tables_dir):
+    """Pages landed more than once, with their distinct versions."""
     return loadstats.duplicate_landed_pages(_raw(spark, tables_dir))
 
 
 def doc_id_conflicts(spark, tables_dir):
+    """Document codes seen with more than one version."""
     return loadstats.doc_id_conflicts(_normalized(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def member_changes(spark, tables_dir):
+    """Members a roster refresh adds or changes."""
     return loadstats.member_changes(_roster_members(spark, tables_dir), _members(spark, tables_dir))
 
 
 def roster_refresh(spark, tables_dir):
+    """Stored members refreshed from the roster pages (computed, not written)."""
     return ingest.roster_refresh(_roster_members(spark, tables_dir), _members(spark, tables_dir))
 
 
 def load_freshness(spark, tables_dir):
+    """Per member, how far the stored history lags the newest document seen."""
     return loadstats.load_freshness(_normalized(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def fetch_plan(spark, tables_dir):
+    """The members each run must fetch, in roster order."""
     return loadstats.fetch_plan(pages.roster_records(_raw(spark, tables_dir)))
 
 
 def members_to_refetch(spark, tables_dir):
+    """Planned members never fetched or stopped early, with the page to resume from."""
     raw = _raw(spark, tables_dir)
     return loadstats.members_to_refetch(loadstats.fetch_plan(pages.roster_records(raw)), loadstats.load_report(raw))
 
 
 def load_member_summary(spark, tables_dir):
+    """Per member, what became of each incoming expense record."""
     return loadstats.load_member_summary(pages.expense_records(_raw(spark, tables_dir)), _stored(spark, tables_dir))
 
 
 def member_party_history(spark, tables_dir):
+    """Every (member, party) the roster pages showed, with runs and times."""
     return loadstats.member_party_history(pages.roster_records(_raw(spark, tables_dir)))
