@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum, money_text, ratio
+from spendlens.functions.ranking import positions
 from spendlens.operators.ledger import in_parties
 
 # An amount above this multiple of the period's mean per document is an outlier.
@@ -167,16 +168,15 @@ def category_breakdown(scope: DataFrame, min_share: Decimal | float = MIN_SHARE,
 def category_index(ledger: DataFrame, n_slots: int = N_SLOTS, other: str = OTHER) -> DataFrame:
     """A colour slot per distinct category of the whole ledger, in code-point order.
 
-    The tail name gets the reserved slot -1. The window runs over distinct categories.
+    The tail name gets the reserved slot -1. Positions come from
+    :func:`~spendlens.functions.ranking.positions` over the distinct categories.
     """
-    w = Window.orderBy("category")
-    position = F.row_number().over(w) - 1
+    categories = ledger.filter(F.col("category").isNotNull()).select("category").distinct()
     return (
-        ledger.filter(F.col("category").isNotNull())
-        .select("category")
-        .distinct()
-        .withColumn("position", position.cast("int"))
+        positions(categories, [F.col("category").asc()], start=0)
+        .withColumn("position", F.col("position").cast("int"))
         .withColumn("slot", F.when(F.col("category") == other, -1).otherwise(F.pmod("position", F.lit(n_slots))))
+        .select("category", "position", "slot")
     )
 
 
@@ -217,5 +217,5 @@ def filter_options(ledger: DataFrame, period: DataFrame, parties: list[str] | No
         .unionByName(facet(period, "party", "party"))
         .unionByName(facet(in_parties(period, parties), "member", "member_label"))
     )
-    w = Window.partitionBy("facet").orderBy("value")
-    return options.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+    ranked = positions(options, [F.col("value").asc()], partition_by=["facet"], start=0)
+    return ranked.select("facet", "value", F.col("position").cast("int").alias("position"))

@@ -6,10 +6,11 @@ more than one row per page, per sequence or per member in a single group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import doc_date_from_text
+from spendlens.functions.ranking import positions
 from spendlens.operators.ingest import (
     expense_reject_reason,
     first_per_key,
@@ -165,11 +166,12 @@ def load_freshness(normalized: DataFrame, stored: DataFrame) -> DataFrame:
 def fetch_plan(roster: DataFrame) -> DataFrame:
     """Members each run must fetch: valid ids of its readable roster pages, in roster order.
 
-    The ordering window is per run and runs over one row per listed member.
+    A run's roster can be long, so positions come from
+    :func:`~spendlens.functions.ranking.positions` rather than a window per run.
     """
     firsts = first_per_key(normalize_members(roster), ["run_id", "member_id"], ["page", "pos"])
-    w = Window.partitionBy("run_id").orderBy("page", "pos")
-    return firsts.select("run_id", "member_id", (F.row_number().over(w) - 1).cast("long").alias("position"))
+    ranked = positions(firsts, [F.col("page").asc(), F.col("pos").asc()], partition_by=["run_id"], start=0)
+    return ranked.select("run_id", "member_id", "position")
 
 
 def members_to_refetch(plan: DataFrame, report: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum, ratio
+from spendlens.functions.ranking import positions
 
 # Size of the podium.
 TOP_K = 3
@@ -89,13 +90,11 @@ def top_members(period: DataFrame, k: int = TOP_K) -> DataFrame:
 def member_spend_ranking(period: DataFrame) -> DataFrame:
     """Every (name, party) of the period ranked by total; positions are distinct.
 
-    The window runs over one row per spender group, which is bounded by the member
-    dimension, not by the number of expense rows.
+    Positions are computed with :func:`~spendlens.functions.ranking.positions`, so the
+    spender groups are never gathered into one task however many members there are.
     """
-    w = Window.orderBy(F.col("total").desc(), F.col("name").asc(), F.col("party").asc())
-    return _member_groups(period).select(
-        F.row_number().over(w).cast("long").alias("position"), "name", "party", "total", "n_docs"
-    )
+    order = [F.col("total").desc(), F.col("name").asc(), F.col("party").asc()]
+    return positions(_member_groups(period), order).select("position", "name", "party", "total", "n_docs")
 
 
 def top_members_by_party(period: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -168,8 +167,12 @@ def category_totals_national(period: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(money_sum().alias("total"), F.count("*").alias("n_docs"), F.count_distinct("member_id").alias("n_members"))
     )
-    grand = F.sum("total").over(Window.partitionBy())
-    return totals.withColumn("share", ratio(F.col("total"), grand))
+    grand = totals.agg(F.sum("total").alias("_grand"))
+    return (
+        totals.crossJoin(F.broadcast(grand))
+        .withColumn("share", ratio(F.col("total"), F.col("_grand")))
+        .drop("_grand")
+    )
 
 
 def member_activity_summary(ledger: DataFrame) -> DataFrame:
