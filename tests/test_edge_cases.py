@@ -1,4 +1,7 @@
-"""Edge cases of the loading and dashboard rules."""
+"""Edge cases of the loading and dashboard rules.
+
+Every page, record and amount below is made up for the tests; some are malformed on purpose.
+"""
 
 import json
 from decimal import Decimal
@@ -36,11 +39,9 @@ def test_malformed_dates_and_missing_ids_are_set_aside(spark):
 
 
 def test_amount_on_the_threshold_is_not_an_outlier(spark):
-    # Mean of (100, 10*... ) chosen so that one amount equals exactly 10x the mean.
-    rows = [(f"x{i}", 1, day("2024-01-01"), D("10.00"), "A") for i in range(9)] + [("big", 1, day("2024-01-02"), D("100.00"), "A")]
-    # mean = 190/10 = 19; 10x = 190 > 100: nothing flagged. Make the big one exactly 10x the mean instead:
+    # Nine zero amounts and one of 10.00: the mean is 1.00, the threshold 10.00, and the
+    # amount equal to it is not an outlier.
     rows = [(f"x{i}", 1, day("2024-01-01"), D("0.00"), "A") for i in range(9)] + [("big", 1, day("2024-01-02"), D("10.00"), "A")]
-    # mean = 1.00, threshold 10.00, amount 10.00 is equal: not an outlier.
     led = build_ledger(expenses_df(spark, rows), members_df(spark, [(1, "Ana", "PA", "SP")]))
     assert drilldown.outlier_summary(led, led).first().n_outliers == 0
     assert drilldown.outlier_documents(led, led).count() == 0
