@@ -243,3 +243,20 @@ def member_party_history(roster: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
+
+
+def amended_documents(normalized: DataFrame) -> DataFrame:
+    """Codes whose incoming content differs between records: one row per distinct version.
+
+    A version is (member_id, doc_date, amount, category), nulls equal. Only codes with two
+    or more versions are listed, each version with the first and last run that carried it
+    and how many records did; ``n_versions`` is the code's number of versions.
+    """
+    version = ["member_id", "doc_date", "amount", "category"]
+    versions = normalized.groupBy("doc_id", *version).agg(
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"), F.count("*").alias("n_records")
+    )
+    counts = versions.groupBy("doc_id").agg(F.count("*").alias("n_versions")).filter(F.col("n_versions") >= 2)
+    return versions.join(counts, "doc_id", "inner").select(
+        "doc_id", *version, "first_run", "last_run", "n_records", "n_versions"
+    )

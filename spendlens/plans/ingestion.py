@@ -143,3 +143,8 @@ def load_member_summary(spark, tables_dir):
 def member_party_history(spark, tables_dir):
     """Every (member, party) the roster pages showed, with runs and times."""
     return loadstats.member_party_history(pages.roster_records(_raw(spark, tables_dir)))
+
+
+def amended_documents(spark, tables_dir):
+    """Document codes that arrive in more than one version, with the runs of each version."""
+    return loadstats.amended_documents(_normalized(spark, tables_dir))
