@@ -6,8 +6,9 @@ One load:
    writes them to the store, so every later step reads the decoded copy (which also cuts
    the lineage: a lost executor recomputes from that copy, not from the JSON);
 2. writes the rejected records and the load report;
-3. reads the high-water marks from the expenses stored *before* the load and appends
-   the new documents as one batch;
+3. reads the high-water marks from the expenses stored *before* the load, writes the
+   first-wins candidates dated after them, and appends those whose code is not stored
+   as one batch;
 4. upserts the members from the roster and writes a new complete snapshot.
 
 Every write is committed under the load id, so replaying a finished load or restarting
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens import schemas
 from spendlens.operators import ingest, loadstats
 from spendlens.operators.ledger import build_ledger
 from spendlens.plans import tables as out
@@ -50,9 +52,11 @@ def collect_and_load(
     store.write_derived("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
     store.write_derived("reports", load_id, loadstats.report_from_pages(decoded))
 
-    appended = ingest.appended_expenses(
-        ingest.normalize_expenses(expenses_in), stored, marks=marks, broadcast_keys_limit=broadcast_keys_limit
-    )
+    # First-wins candidates are written once: the key count that picks the lookup strategy
+    # and the lookup itself then read this copy instead of recomputing the shuffle.
+    kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks)
+    candidates = store.write_derived("candidates", load_id, ingest.first_per_key(kept, "doc_id", ingest.RECORD_ORDER))
+    appended = ingest.insert_absent(candidates, stored, "doc_id", broadcast_keys_limit).select(*schemas.EXPENSE_COLUMNS)
     store.append_expenses(appended, load_id)
 
     refreshed = ingest.roster_refresh(ingest.normalize_members(roster), members_before)
