@@ -9,8 +9,9 @@ as in a sequential load. A run is applied when its members snapshot is committed
 a restart resumes the stream from its checkpoint and skips applied runs and any write
 already committed, so no run is applied twice or skipped.
 
-Pages of a run that land after the run was applied are kept in the landing tables
-but not applied; a run's pages must finish landing before a newer run starts.
+Pages of a run that land after the run was applied are not applied (that would apply
+the run twice); they are written to the store's ``late`` table for repair. A run's pages
+should finish landing before a newer run starts.
 """
 
 from __future__ import annotations
@@ -43,11 +44,25 @@ class RunByRunLoader:
         self.apply: Callable[[DataFrame, int], None] = self._apply_roster if members_only else self._apply_full
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the micro-batch once, then record which runs it holds (a few rows)."""
+        """Write the micro-batch once, then record which runs it holds (a few rows).
+
+        Pages of runs that were already applied are also written to the ``late`` table,
+        so pages that arrived after their run was loaded can be found and repaired.
+        """
         ident = f"{batch_id:012d}"
         landed = self.store.write_table("landing", ident, batch)
         runs = landed.select("run_id").distinct().withColumn("batch", F.lit(ident))
-        self.store.write_table("landed_runs", ident, runs)
+        run_ids = [r.run_id for r in self.store.write_table("landed_runs", ident, runs).collect()]
+        late_runs = [run for run in run_ids if self.applied(run)]
+        if late_runs:
+            self.store.write_table("late", ident, landed.filter(F.col("run_id").isin(late_runs)))
+
+    def late_pages(self) -> DataFrame | None:
+        """Pages that landed after their run had been applied, or None if there are none."""
+        idents = self.store.commits("late")
+        if not idents:
+            return None
+        return self.store.spark.read.parquet(*[self.store.path("late", "load", i) for i in idents])
 
     def runs_landed(self) -> dict[int, list[str]]:
         """Run id -> landed batches holding its pages, from the small per-batch run lists."""

@@ -45,3 +45,24 @@ def test_page_status_stream_equals_batch_counts(spark, odd):
     got = page_status.run_page_status_stream(spark, table_path(odd, "raw_pages"), f"{work}/out", f"{work}/ck")
     expected = page_status.page_status_counts(read_raw_pages(spark, table_path(odd, "raw_pages")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_pages_landing_after_their_run_was_applied_are_set_aside(spark, sf001):
+    raw = read_raw_pages(spark, table_path(sf001, "raw_pages")).cache()
+    work = new_workspace(spark, "late-test")
+    landing = f"{work}/landing"
+    store = load.open_store(spark, sf001, f"{work}/store")
+    runs = sorted(r.run_id for r in raw.select("run_id").distinct().collect())
+    first = raw.filter(F.col("run_id") == runs[0])
+    last_key = first.filter(F.col("member_id").isNotNull()).agg(F.max(F.struct("member_id", "page")).alias("k")).first().k
+    held_back = first.filter((F.col("member_id") == last_key.member_id) & (F.col("page") == last_key.page))
+    first.exceptAll(held_back).coalesce(1).write.parquet(f"{landing}/a")
+    raw.filter(F.col("run_id") == runs[1]).coalesce(1).write.parquet(f"{landing}/b")
+    loader.run_stream(spark, f"{landing}/*", store, f"{work}/checkpoint", flush_at_end=False)
+    assert store.is_committed("members", f"run-{runs[0]}")
+    # The held-back page of the first run lands late, after its run was applied.
+    held_back.coalesce(1).write.parquet(f"{landing}/c")
+    again = load.open_store(spark, sf001, f"{work}/store")
+    loader.run_stream(spark, f"{landing}/*", again, f"{work}/checkpoint", flush_at_end=False)
+    late = loader.RunByRunLoader(again).late_pages()
+    assert late is not None and late.count() == 1
