@@ -33,16 +33,19 @@ def load_report(raw_pages: DataFrame) -> DataFrame:
 
 
 def report_from_pages(pages: DataFrame) -> DataFrame:
-    """:func:`load_report` over pages already classified by ``pages_with_stops``."""
+    """:func:`load_report` over pages already classified by ``pages_with_stops``.
+
+    The stop page and reason are the same on every page of a sequence, so they are
+    grouping keys; the aggregates are then plain counts and sums (a hash aggregate).
+    """
     return (
-        pages.groupBy(*SEQUENCE)
+        pages.groupBy(*SEQUENCE, "stop_page", "stop_reason")
         .agg(
             F.count("*").alias("pages"),
             F.count_if("kept").alias("pages_kept"),
             F.coalesce(F.sum(F.when(F.col("kept"), F.size("dados"))), F.lit(0)).cast("long").alias("records"),
-            F.min("stop_page").alias("stop_page"),
-            F.coalesce(F.min("stop_reason"), F.lit(NO_STOP)).alias("stop_reason"),
         )
+        .withColumn("stop_reason", F.coalesce(F.col("stop_reason"), F.lit(NO_STOP)))
         .select(*REPORT_COLUMNS)
     )
 
