@@ -111,9 +111,9 @@ def _covered(spans: Column) -> Column:
     )
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, span_words: int, key: Column, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Every document's key and word count, and the hits of those that hold benchmark runs."""
-    spark = docs.sparkSession
+def _benchmark_runs(benchmark: DataFrame, span_words: int, folder: str) -> tuple[DataFrame, list[int], np.ndarray]:
+    """The benchmark's runs, their lengths, and the bitmap of their minima."""
+    spark = benchmark.sparkSession
     benchmark.select("item_id", F.explode(_item_runs(span_words)("text")).alias("run")).select(
         "item_id", "run.length", "run.words", "run.slot"
     ).distinct().write.parquet(f"{folder}/benchmark")
@@ -126,22 +126,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, span_words: int, key: Column, f
     for page in pages.collect():  # at most 2**BITMAP_BITS bits in all
         start = (page.page - 1) * _PAGE_BITS // 8
         bitmap[start : start + len(page.bits)] = np.frombuffer(page.bits, dtype=np.uint8)
-
-    docs.select(
-        F.monotonically_increasing_id().alias("row"), key.alias("key"), _candidate_runs(lengths, bitmap)("text").alias("found")
-    ).select("row", "key", "found.*").write.parquet(f"{folder}/documents")
-    scanned = spark.read.parquet(f"{folder}/documents")
-    hits = (
-        scanned.select("row", F.explode("runs").alias("run"))
-        .select("row", "run.*")
-        .join(items.select("item_id", "words"), "words")
-        .groupBy("row")
-        .agg(
-            F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("stop")))).alias("spans"),
-            F.array_sort(F.collect_set("item_id")).alias("items"),
-        )
-    )
-    return scanned.select("row", "key", "n_words"), hits
+    return items.select("item_id", "words"), lengths, bitmap
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -> DataFrame:
@@ -152,10 +137,25 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span_words: int = 1
     A row without words has none; repeated rows each get their result; a benchmark text
     without an id marks words but is not listed. With an empty benchmark nothing is hit.
     """
-    found, hits = _scan(docs, benchmark, span_words, F.col("doc_id"), new_workspace(docs.sparkSession, "overlap"))
+    folder = new_workspace(docs.sparkSession, "overlap")
+    items, lengths, bitmap = _benchmark_runs(benchmark, span_words, folder)
+    found = _candidate_runs(lengths, bitmap)("text")
+    row = F.monotonically_increasing_id().alias("row")
+    docs.select(row, "doc_id", found.alias("found")).select("row", "doc_id", "found.*").write.parquet(f"{folder}/documents")
+    scanned = docs.sparkSession.read.parquet(f"{folder}/documents")
+    hits = (
+        scanned.select("row", F.explode("runs").alias("run"))
+        .select("row", "run.*")
+        .join(items, "words")
+        .groupBy("row")
+        .agg(
+            F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("stop")))).alias("spans"),
+            F.array_sort(F.collect_set("item_id")).alias("items"),
+        )
+    )
     item_type = hits.schema["items"].dataType.simpleString()
-    return found.join(hits, "row", "left").select(
-        F.col("key").alias("doc_id"),
+    return scanned.join(hits, "row", "left").select(
+        "doc_id",
         "n_words",
         F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>")).alias("spans"),
@@ -166,11 +166,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span_words: int = 1
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -> DataFrame:
     """``docs`` without the rows that share a run of ``span_words`` words with ``benchmark``.
 
-    Rows are told apart by their whole content, so null or repeated ids do no harm.
+    Rows that the bitmap clears are passed on where they are read. Only the others are set aside
+    and joined, so the texts are not shuffled.
     """
     folder = new_workspace(docs.sparkSession, "overlap")
-    content = F.struct(F.xxhash64(*docs.columns).alias("a"), F.xxhash64(F.lit(1), *docs.columns).alias("b"))
-    found, hits = _scan(docs, benchmark, span_words, content, folder)
-    found.join(hits, "row", "leftsemi").select("key").distinct().write.parquet(f"{folder}/contaminated")
-    contaminated = docs.sparkSession.read.parquet(f"{folder}/contaminated")
-    return docs.join(contaminated, content == contaminated["key"], "leftanti")
+    items, lengths, bitmap = _benchmark_runs(benchmark, span_words, folder)
+    runs = _candidate_runs(lengths, bitmap)("text")["runs"]
+    document = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    suspects = docs.select(document, runs.alias("runs")).where(F.size("runs") > 0)
+    suspects.select(F.monotonically_increasing_id().alias("row"), "*").write.parquet(f"{folder}/suspects")
+    suspects = docs.sparkSession.read.parquet(f"{folder}/suspects")
+    hits = suspects.select("row", F.explode("runs.words").alias("words")).join(items, "words", "leftsemi")
+    return docs.where(F.size(runs) == 0).unionByName(suspects.join(hits, "row", "leftanti").select("document.*"))

@@ -29,6 +29,8 @@ TOXIC_FROM = 0.7
 #: File of the tokenizer's model inside the folder of tokenizers.
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 8
+#: Trusted documents that the quality model learns from, a bound that lets every task know them.
+MAX_TRUSTED = 20_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -141,12 +143,14 @@ def _threshold(scored: DataFrame, labels: DataFrame, steps: int = 1_000) -> floa
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept.
 
-    The trusted texts are the documents labelled good. Documents that pass the counting rules are
+    The trusted texts are documents labelled good, at most ``MAX_TRUSTED`` of them, picked by a hash
+    of their id; the corpus counts cover every document. Documents that pass the counting rules are
     kept if their likeness to trusted texts reaches the threshold that the labels give.
     """
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id", F.lit(True).alias("good")).distinct()
+    picked = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
+    marked = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left")
     weights = trust_weights(marked.select("text", F.coalesce("good", F.lit(False)).alias("trusted")))
     folder = new_workspace(spark, "quality")
     docs.select("doc_id", text_quality("text", weights).alias("m")).select("doc_id", "m.*").write.parquet(folder)
