@@ -74,7 +74,7 @@ def fit_ftrl(
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 20_000,
+    max_rows: int = 10_000,
     passes: int = 5,
     alpha: float = 1.0,
     beta: float = 1.0,
@@ -105,14 +105,14 @@ def train_toxicity(
                 slots, owners = _features(finder.find(texts))
                 by_text = np.argsort(owners, kind="stable")
                 cuts = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
-                rows += [(np.unique(s), label) for s, label in zip(np.split(slots[by_text], cuts), labels_left)]
+                rows += [(np.unique(s).astype(np.int32), label) for s, label in zip(np.split(slots[by_text], cuts), labels_left)]
                 labels_left = labels_left[len(texts) :]
         model = fit_ftrl(rows, passes, alpha, beta, l1, l2)
         yield pa.RecordBatch.from_pydict(
             {"slots": [model.slots.tolist()], "weights": [model.weights.tolist()], "bias": [model.bias]}
         )
 
-    one_task = sample.orderBy(order, "doc_id", "text").coalesce(1)
+    one_task = sample.repartition(1).sortWithinPartitions(order, "doc_id", F.xxhash64("text", "toxic"))
     model = one_task.mapInArrow(fit, "slots array<bigint>, weights array<double>, bias double").collect()
     if not model:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
