@@ -56,9 +56,9 @@ def money_text(amount: Column | str = "amount", grouped: bool = False) -> Column
 
 
 def is_blank(text: Column | str) -> Column:
-    """True when the text is null or holds only white space."""
+    """True when the text is null or holds only white space, no-break and other Unicode spaces included."""
     t = _col(text)
-    return t.isNull() | ~t.rlike(r"\S")
+    return t.isNull() | ~t.rlike(r"(?U)[^\s\x1c-\x1f]")
 
 
 def doc_date_from_text(text: Column | str) -> Column:

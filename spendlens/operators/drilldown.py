@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum, money_text, ratio
 from spendlens.functions.ranking import positions
-from spendlens.operators.ledger import in_parties
 
 # An amount above this multiple of the period's mean per document is an outlier.
 OUTLIER_FACTOR = 10
@@ -206,16 +205,16 @@ def filter_options(ledger: DataFrame, period: DataFrame, parties: list[str] | No
     """The values each dashboard filter offers, with their 0-based position.
 
     Months and categories come from the whole ledger, parties from the period, and
-    member labels from the period rows of the chosen parties (default: all).
+    member labels from the period rows of the chosen parties (default: all). With the
+    ledger itself as the period, one pass over it gives all four.
     """
-    def facet(df: DataFrame, name: str, col: str) -> DataFrame:
-        return df.filter(F.col(col).isNotNull()).select(F.lit(name).alias("facet"), F.col(col).alias("value")).distinct()
-
-    options = (
-        facet(ledger, "month", "month")
-        .unionByName(facet(ledger, "category", "category"))
-        .unionByName(facet(period, "party", "party"))
-        .unionByName(facet(in_parties(period, parties), "member", "member_label"))
-    )
+    def facets(df: DataFrame, **values: Column) -> DataFrame:
+        pairs = [F.struct(F.lit(name).alias("facet"), value.alias("value")) for name, value in values.items()]
+        return df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull()).distinct()
+
+    whole = {"month": F.col("month"), "category": F.col("category")}
+    chosen = F.col("party").isNotNull() if parties is None else F.col("party").isin(list(parties))
+    own = {"party": F.col("party"), "member": F.when(chosen, F.col("member_label"))}
+    options = facets(ledger, **whole, **own) if period is ledger else facets(ledger, **whole).unionByName(facets(period, **own))
     ranked = positions(options, [F.col("value").asc()], partition_by=["facet"], start=0)
     return ranked.select("facet", "value", F.col("position").cast("int").alias("position"))

@@ -111,67 +111,38 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str] = "doc_id", order: S
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-# Largest number of distinct incoming codes broadcast to look them up in the store (a few
-# tens of MB); a larger batch is matched with a shuffle join instead.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def stored_rows_among(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: str = "doc_id",
-    columns: Sequence[str] | None = None,
-    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
-) -> DataFrame:
+def stored_rows_among(stored: DataFrame, batch: DataFrame, key: str = "doc_id", columns: Sequence[str] | None = None) -> DataFrame:
     """Stored rows (``columns``, default all) whose key also occurs in ``batch``.
 
-    The store is the large side and the batch the small one. The batch's distinct keys
-    are counted first (one job); when there are at most ``broadcast_keys_limit`` of them
-    they are broadcast and the store is semi-joined against them map-side, so it is
-    scanned (only the needed columns) but never shuffled. Beyond the limit (or with
-    ``None``) a shuffle semi join is used.
+    The store is the large side. Adaptive execution broadcasts the batch's distinct keys when
+    they turn out small, so the store is then scanned but not shuffled.
     """
-    keys = batch.select(key).distinct()
-    if broadcast_keys_limit is not None and keys.count() <= broadcast_keys_limit:
-        keys = F.broadcast(keys)
     cols = list(columns) if columns is not None else stored.columns
-    return stored.select(*cols).join(keys, key, "left_semi")
+    return stored.select(*cols).join(batch.select(key).distinct(), key, "left_semi")
 
 
-def stored_keys_among(
-    stored: DataFrame, batch: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def stored_keys_among(stored: DataFrame, batch: DataFrame, key: str = "doc_id") -> DataFrame:
     """The distinct stored keys that also occur in ``batch`` (see :func:`stored_rows_among`)."""
-    return stored_rows_among(stored, batch, key, [key], broadcast_keys_limit).distinct()
+    return stored_rows_among(stored, batch, key, [key]).distinct()
 
 
-def insert_absent(
-    batch: DataFrame, stored: DataFrame, key: str = "doc_id", broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def insert_absent(batch: DataFrame, stored: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet (the stored row always wins).
 
     Only the stored keys that collide with the batch (see :func:`stored_keys_among`)
     meet the batch, so the anti join is small.
     """
-    return batch.join(stored_keys_among(stored, batch, key, broadcast_keys_limit), key, "left_anti")
+    return batch.join(stored_keys_among(stored, batch, key), key, "left_anti")
 
 
-def new_expenses(
-    candidates: DataFrame, stored: DataFrame, broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def new_expenses(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """First-wins by code among candidates, minus codes already stored, as expense rows."""
     winners = first_per_key(candidates, "doc_id", RECORD_ORDER)
-    return insert_absent(winners, stored, "doc_id", broadcast_keys_limit).select(
-        "doc_id", "member_id", "doc_date", "amount", "category"
-    )
+    return insert_absent(winners, stored, "doc_id").select("doc_id", "member_id", "doc_date", "amount", "category")
 
 
 def appended_expenses(
-    normalized: DataFrame,
-    stored: DataFrame,
-    lookback_days: int | None = 0,
-    marks: DataFrame | None = None,
-    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
+    normalized: DataFrame, stored: DataFrame, lookback_days: int | None = 0, marks: DataFrame | None = None
 ) -> DataFrame:
     """The expense rows one load appends: mark filter, first-wins, insert-if-absent.
 
@@ -179,8 +150,7 @@ def appended_expenses(
     :meth:`spendlens.plans.store.Store.marks`); otherwise they are computed from ``stored``.
     """
     marks = marks if marks is not None else high_water_marks(stored)
-    kept = incremental_filter(normalized, marks, lookback_days)
-    return new_expenses(kept, stored, broadcast_keys_limit)
+    return new_expenses(incremental_filter(normalized, marks, lookback_days), stored)
 
 
 def appended_without_marks(normalized: DataFrame, stored: DataFrame) -> DataFrame:
@@ -212,13 +182,13 @@ def late_documents(normalized: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def latest_member_records(members: DataFrame) -> DataFrame:
-    """One row per member id: its latest record by (fetched_at, run_id, page, pos)."""
+def latest_member_records(members: DataFrame, keep_order: bool = False) -> DataFrame:
+    """One row per member id: its latest record by (fetched_at, run_id, page, pos), kept on request."""
     w = Window.partitionBy("member_id").orderBy(*[F.col(c).desc() for c in ROSTER_ORDER])
     return (
         members.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
-        .select("member_id", "name", "party", "state")
+        .select("member_id", "name", "party", "state", *(ROSTER_ORDER if keep_order else ()))
     )
 
 

@@ -166,14 +166,18 @@ def load_freshness(normalized: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def planned_members(roster: DataFrame) -> DataFrame:
+    """The first valid record of each member on a run's readable roster pages."""
+    return first_per_key(normalize_members(roster), ["run_id", "member_id"], ["page", "pos"])
+
+
 def fetch_plan(roster: DataFrame) -> DataFrame:
     """Members each run must fetch: valid ids of its readable roster pages, in roster order.
 
     A run's roster can be long, so positions come from
     :func:`~spendlens.functions.ranking.positions` rather than a window per run.
     """
-    firsts = first_per_key(normalize_members(roster), ["run_id", "member_id"], ["page", "pos"])
-    ranked = positions(firsts, [F.col("page").asc(), F.col("pos").asc()], partition_by=["run_id"], start=0)
+    ranked = positions(planned_members(roster), [F.col("page").asc(), F.col("pos").asc()], partition_by=["run_id"], start=0)
     return ranked.select("run_id", "member_id", "position")
 
 

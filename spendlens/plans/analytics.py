@@ -161,7 +161,8 @@ def approx_party_spenders(spark, tables_dir, start=None, end=None):
 def filter_options(spark, tables_dir, start=None, end=None, parties=None):
     """The values each dashboard filter offers, with their positions."""
     led = ledger(spark, tables_dir)
-    return drilldown.filter_options(led, in_period(led, start, end), parties)
+    period = led if start is None and end is None else in_period(led, start, end)
+    return drilldown.filter_options(led, period, parties)
 
 
 def member_totals(spark, tables_dir, start=None, end=None, parties=None, labels=None):

@@ -132,7 +132,7 @@ def fetch_plan(spark, tables_dir):
 def members_to_refetch(spark, tables_dir):
     """Planned members never fetched or stopped early, with the page to resume from."""
     raw = _raw(spark, tables_dir)
-    return loadstats.members_to_refetch(loadstats.fetch_plan(pages.roster_records(raw)), loadstats.load_report(raw))
+    return loadstats.members_to_refetch(loadstats.planned_members(pages.roster_records(raw)), loadstats.load_report(raw))
 
 
 def load_member_summary(spark, tables_dir):

@@ -17,7 +17,7 @@ a failed one ends with the same store as one uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
@@ -30,16 +30,27 @@ from spendlens.sources import pages
 from spendlens.sources.tables import read_expenses, read_members, read_raw_pages, table_path
 
 
+def _pages_digest(raw_pages: DataFrame) -> Column:
+    """Aggregate that depends on every landed page and not on their order."""
+    total = F.sum(F.xxhash64(*raw_pages.columns).cast("decimal(20,0)"))
+    return F.concat_ws("-", F.count("*"), F.sha1(F.coalesce(total, F.lit(0)).cast("string")))
+
+
 def load_id_for(raw_pages: DataFrame) -> str:
-    """A load id naming the runs in the landed pages (one small aggregate)."""
-    runs = sorted(r.run_id for r in raw_pages.select("run_id").distinct().collect())
-    return "runs-" + "_".join(str(r) for r in runs) if runs else "runs-none"
+    """A load id that stands for the landed pages themselves.
 
+    The same pages give the same id, so a replay adds nothing; pages that land later
+    for a run already loaded give a new id, so they are loaded too.
+    """
+    return f"pages-{raw_pages.agg(_pages_digest(raw_pages)).first()[0]}"
 
-def collect_and_load(
-    store: Store, raw_pages: DataFrame, load_id: str, broadcast_keys_limit: int | None = ingest.BROADCAST_KEYS_LIMIT
-) -> DataFrame:
-    """Load landed pages into the store and return the expense store after the load."""
+
+def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_days: int | None = 0) -> DataFrame:
+    """Load landed pages into the store and return the expense store after the load.
+
+    ``lookback_days`` lets documents through that are dated up to so many days before their
+    member's mark, because they were published late; ``None`` drops the date test.
+    """
     members_before = store.members()
     stored = store.expenses()
     marks = store.marks()
@@ -52,11 +63,10 @@ def collect_and_load(
     store.write_derived("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
     store.write_derived("reports", load_id, loadstats.report_from_pages(decoded))
 
-    # First-wins candidates are written once: the key count that picks the lookup strategy
-    # and the lookup itself then read this copy instead of recomputing the shuffle.
-    kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks)
+    # First-wins candidates are written once: both joins of the store lookup read this copy.
+    kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks, lookback_days)
     candidates = store.write_derived("candidates", load_id, ingest.first_per_key(kept, "doc_id", ingest.RECORD_ORDER))
-    appended = ingest.insert_absent(candidates, stored, "doc_id", broadcast_keys_limit).select(*schemas.EXPENSE_COLUMNS)
+    appended = ingest.insert_absent(candidates, stored, "doc_id").select(*schemas.EXPENSE_COLUMNS)
     store.append_expenses(appended, load_id)
 
     refreshed = ingest.roster_refresh(ingest.normalize_members(roster), members_before)
@@ -70,9 +80,9 @@ def sequential_run_load(store: Store, raw_pages: DataFrame) -> DataFrame:
     The loop is over run ids (a handful of values); each iteration is a complete
     distributed load that reads the store as the previous run left it.
     """
-    runs = sorted(r.run_id for r in raw_pages.select("run_id").distinct().collect())
+    runs = raw_pages.groupBy("run_id").agg(_pages_digest(raw_pages).alias("digest")).orderBy("run_id").collect()
     for run in runs:
-        collect_and_load(store, raw_pages.filter(F.col("run_id") == run), f"run-{run}")
+        collect_and_load(store, raw_pages.filter(F.col("run_id") == run.run_id), f"run-{run.run_id}-{run.digest}")
     return store.expenses()
 
 
@@ -97,6 +107,27 @@ def collect_and_load_job(spark: SparkSession, tables_dir: str, root: str | None
     return collect_and_load(open_store(spark, tables_dir, root), raw, load_id_for(raw))
 
 
+def load_with_lookback(
+    spark: SparkSession, tables_dir: str, root: str | None = None, lookback_days: int | None = 90
+) -> DataFrame:
+    """The expense store after a load that also takes documents published late.
+
+    ``late`` marks the appended rows dated on or before their member's mark.
+    """
+    raw = _raw(spark, tables_dir)
+    store = open_store(spark, tables_dir, root)
+    before = store.expenses()
+    marks = store.marks()
+    after = collect_and_load(store, raw, f"{load_id_for(raw)}-back-{lookback_days}", lookback_days)
+    known = before.select("doc_id", F.lit(True).alias("known"))
+    late = F.col("known").isNull() & (F.col("doc_date") <= F.col("mark"))
+    return (
+        after.join(known, "doc_id", "left")
+        .join(marks, "member_id", "left")
+        .select(*schemas.EXPENSE_COLUMNS, F.coalesce(late, F.lit(False)).alias("late"))
+    )
+
+
 def sequential_run_load_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     return sequential_run_load(open_store(spark, tables_dir, root), _raw(spark, tables_dir))
 

@@ -76,12 +76,16 @@ def default_transport_factory(options: FetchOptions) -> Transport:
     return UrllibTransport(options.headers)
 
 
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def is_terminal(status: int | None, body: str | None) -> bool:
     """The decode stop rule, applied while reading: non-200, blank, invalid JSON or no records."""
     if status != 200 or body is None or not body.strip():
         return True
     try:
-        dados = json.loads(body).get("dados")
+        dados = json.loads(body, parse_constant=_not_json).get("dados")
     except (ValueError, AttributeError):
         return True
     return not isinstance(dados, list) or not dados

@@ -8,11 +8,8 @@ Pages numbered below it are kept; the terminal page and everything after it are
 
 JSON is parsed once per page into Spark's VARIANT type (``try_parse_json``), which
 keeps the difference between an absent key and an explicit null and exposes numbers
-with their literal digits; all of it runs in the JVM.
-
-The stop page of a sequence is an aggregate over terminal pages only (one small row
-per sequence), joined back to the pages, instead of a window over the sequence: the
-hottest member's pages are never gathered into one task.
+with their digits; all of it runs in the JVM. A sequence holds what one run read
+for one member, so even the busiest member's pages are spread over the runs.
 """
 
 from __future__ import annotations
@@ -31,6 +28,8 @@ INVALID_JSON = "invalid_json"
 NO_RECORDS = "no_records"
 NO_STOP = "none"
 
+BODY_END = "end_of_landed_body"
+
 
 def stop_reason(status: Column, body: Column, parsed: Column, dados: Column) -> Column:
     """Why a page is terminal, or null when it is not."""
@@ -43,37 +42,34 @@ def stop_reason(status: Column, body: Column, parsed: Column, dados: Column) ->
 
 
 def parse_pages(raw_pages: DataFrame) -> DataFrame:
-    """Parses every landed row once: adds ``dados`` (array of VARIANT records), ``reason``
-    and ``terminal``, and replaces the body text by its SHA-256 digest.
-
-    Parsing happens before deduplication on purpose: predicates on the parsed columns
-    cannot be pushed below the deduplicating window, so the parse is never repeated
-    inside pushed-down filters, and the shuffle carries parsed records, not text.
-    """
-    parsed = F.try_parse_json(F.col("body"))
-    dados = F.try_variant_get(F.col("_parsed"), "$.dados", "array<variant>")
+    """Adds ``dados`` (array of VARIANT records), ``reason`` and ``terminal``, and drops the body text."""
+    # The parser ignores text after the first value. With the body inside a larger object, the
+    # mark behind it is reached only if the whole body is one value.
+    whole = F.concat(F.lit('{"body":'), F.col("body"), F.lit(f',"{BODY_END}":1}}'))
+    complete = F.try_variant_get(F.col("_whole"), f"$.{BODY_END}", "int").isNotNull()
+    # Of a key that an object repeats, the last value counts, as in most JSON readers.
+    raw_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        raw_pages.withColumn("_parsed", parsed)
-        .withColumn("dados", dados)
+        raw_pages.withColumn("_whole", F.try_parse_json(whole))
+        .withColumn("_parsed", F.when(complete, F.try_variant_get(F.col("_whole"), "$.body", "variant")))
+        .withColumn("dados", F.try_variant_get(F.col("_parsed"), "$.dados", "array<variant>"))
         .withColumn("reason", stop_reason(F.col("status"), F.col("body"), F.col("_parsed"), F.col("dados")))
         .withColumn("terminal", F.col("reason").isNotNull())
-        .withColumn("body_digest", F.sha2(F.col("body"), 256))
-        .drop("_parsed", "body")
+        .drop("_whole", "_parsed", "body")
     )
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per (run_id, member_id, page): the copy with the latest ``fetched_at``.
 
-    Identical copies count once. Ties on ``fetched_at`` are broken by status, body
-    (its digest) and error, so the choice is deterministic. ``member_id`` null (the
-    roster) is a key value of its own. Planned as ``row_number() == 1``, which keeps
-    only the first copy per key on each map task before the shuffle.
+    Identical copies count once. Among copies fetched at the same time status 200 comes first, then
+    the greatest status, body and error. ``member_id`` null (the roster) is a key value of its own.
     """
     w = Window.partitionBy(*PAGE_KEY).orderBy(
         F.col("fetched_at").desc_nulls_last(),
+        F.coalesce(F.col("status") == 200, F.lit(False)).desc(),
         F.col("status").desc_nulls_last(),
-        F.col("body_digest").desc_nulls_last(),
+        F.col("body").desc_nulls_last(),
         F.col("error").desc_nulls_last(),
     )
     return (
@@ -83,48 +79,26 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def classify_pages(raw_pages: DataFrame) -> DataFrame:
-    """Deduplicated landed pages with their parsed records and terminal flag.
+def pages_with_stops(raw_pages: DataFrame) -> DataFrame:
+    """Deduplicated, classified pages with their sequence's stop page and a ``kept`` flag.
 
-    Pages are hash-partitioned on the page key *before* parsing: the deduplicating
-    window needs that distribution anyway (so no shuffle is added), and the JSON parse,
-    the heaviest step, then runs on every shuffle partition instead of on however few
-    splits the landed files happen to have. The partition count is explicit so
-    adaptive execution keeps the parse spread out.
+    The pages are partitioned by sequence once. Deduplication, the parse and the search for the
+    first terminal page all work on that partitioning, so each page is read, moved and
+    parsed a single time. The partition count is explicit so that adaptive execution keeps the parse, the
+    heaviest step, spread out. The body text is not carried on; ``dados`` holds the parsed records.
     """
     n = int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return latest_pages(parse_pages(raw_pages.repartition(n, *PAGE_KEY)))
-
-
-def stop_pages(classified: DataFrame) -> DataFrame:
-    """First terminal page and its reason per sequence (sequences without one are absent)."""
-    first = F.min(F.struct(F.col("page"), F.col("reason")))
-    return (
-        classified.filter("terminal")
-        .groupBy(*SEQUENCE)
-        .agg(first.alias("_stop"))
-        .select(*SEQUENCE, F.col("_stop.page").alias("stop_page"), F.col("_stop.reason").alias("stop_reason"))
-    )
-
-
-def _attach_stops(classified: DataFrame) -> DataFrame:
-    stops = stop_pages(classified).withColumnRenamed("run_id", "_s_run").withColumnRenamed("member_id", "_s_member")
-    cond = (F.col("run_id") == F.col("_s_run")) & F.col("member_id").eqNullSafe(F.col("_s_member"))
+    pages = parse_pages(latest_pages(raw_pages.repartition(n, *SEQUENCE)))
+    first = F.min(F.when(F.col("terminal"), F.struct("page", "reason"))).over(Window.partitionBy(*SEQUENCE))
     return (
-        classified.join(stops, cond, "left")
-        .drop("_s_run", "_s_member")
+        pages.withColumn("_stop", first)
+        .withColumn("stop_page", F.col("_stop.page"))
+        .withColumn("stop_reason", F.col("_stop.reason"))
         .withColumn("kept", F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
+        .drop("_stop")
     )
 
 
-def pages_with_stops(raw_pages: DataFrame) -> DataFrame:
-    """Deduplicated, classified pages with their sequence's stop page and a ``kept`` flag.
-
-    The body text is not carried; ``dados`` holds the parsed records.
-    """
-    return _attach_stops(classify_pages(raw_pages))
-
-
 def records_of(pages: DataFrame) -> DataFrame:
     """One row per element of ``dados`` of every kept page: keys, ``pos``, ``fetched_at``, ``record``."""
     return pages.filter("kept").select(

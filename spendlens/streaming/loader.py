@@ -50,12 +50,14 @@ class RunByRunLoader:
         so pages that arrived after their run was loaded can be found and repaired.
         """
         ident = f"{batch_id:012d}"
+        if self.store.is_committed("landed_runs", ident):
+            return  # a repeated micro-batch: its runs may have been applied since it landed
         landed = self.store.write_table("landing", ident, batch)
         runs = landed.select("run_id").distinct().withColumn("batch", F.lit(ident))
-        run_ids = [r.run_id for r in self.store.write_table("landed_runs", ident, runs).collect()]
-        late_runs = [run for run in run_ids if self.applied(run)]
+        late_runs = [r.run_id for r in runs.collect() if self.applied(r.run_id)]
         if late_runs:
             self.store.write_table("late", ident, landed.filter(F.col("run_id").isin(late_runs)))
+        self.store.write_table("landed_runs", ident, runs)
 
     def late_pages(self) -> DataFrame | None:
         """Pages that landed after their run had been applied, or None if there are none."""
@@ -103,8 +105,14 @@ class RunByRunLoader:
 
     def _apply_roster(self, run_pages: DataFrame, run: int) -> None:
         roster = pages.roster_records(run_pages.filter(F.col("member_id").isNull()))
-        refreshed = ingest.roster_refresh(ingest.normalize_members(roster), self.store.members())
-        self.store.write_members(refreshed, run_id_of(run))
+        updates = ingest.latest_member_records(ingest.normalize_members(roster), keep_order=True)
+        # Runs can overlap in time: the record fetched last wins, whichever run brought it.
+        seen = self.store.commits("seen_members")
+        if seen:
+            before = self.store.spark.read.parquet(self.store.path("seen_members", "load", seen[-1]))
+            updates = ingest.latest_member_records(updates.unionByName(before), keep_order=True)
+        newest = self.store.write_table("seen_members", run_id_of(run), updates)
+        self.store.write_members(ingest.upsert_members(self.store.members(), newest), run_id_of(run))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.land(batch, batch_id)

@@ -49,3 +49,18 @@ def test_written_ledger_reads_only_the_months_asked_for(spark, sf001):
     assert "PartitionFilters: [isnotnull(month" in text and "(month#" in text
     months = sorted(r.month for r in df.select("month").distinct().collect())
     assert months and all("2023-01" <= m <= "2023-03" for m in months)
+
+
+def test_pages_are_scanned_and_parsed_once(spark, sf001):
+    raw = read_raw_pages(spark, table_path(sf001, "raw_pages"))
+    text = plan_text(ingest.normalize_expenses(pages.expense_records(raw)))
+    assert text.count("FileScan") == 1 and text.count("Exchange") == 1
+
+
+def test_all_filter_options_come_from_one_scan_of_the_expenses(spark, sf001):
+    from spendlens.operators import drilldown
+
+    led = analytics.ledger(spark, sf001)
+    whole = drilldown.filter_options(led, led)
+    split = drilldown.filter_options(led, led.filter("true"))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))

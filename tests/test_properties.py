@@ -66,24 +66,20 @@ def test_period_filter_bounds(spark, sf001):
     assert months in ([], ["2023-02"])
 
 
-def test_insert_absent_paths_agree_and_the_store_is_not_shuffled(spark, sf001):
+def test_insert_absent_gives_the_same_rows_with_and_without_broadcasts(spark, sf001):
     from spendlens.operators import ingest
     from spendlens.sources import pages
-    from tests.test_plans import plan_text
 
     raw = load._raw(spark, sf001)
     stored = read_expenses(spark, table_path(sf001, "expenses"))
     winners = ingest.first_per_key(ingest.normalize_expenses(pages.expense_records(raw)))
-    shuffled = ingest.insert_absent(winners, stored)
-    broadcast = ingest.insert_absent(winners, stored, broadcast_keys_limit=10_000_000)
-    lines = plan_text(broadcast).splitlines()
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
-    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "expenses.parquet" in line)
-    # The store's key scan feeds a map-side semi join with the broadcast batch keys, with no shuffle between.
-    parents = [line.strip() for line in lines[max(0, scan - 3):scan]]
-    assert any(p.lstrip(":+- ").startswith("BroadcastHashJoin") and "LeftSemi" in p for p in parents)
-    assert not any("Exchange hashpartitioning" in p for p in parents)
-
+    default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    results = []
+    for threshold in (default, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        results.append(sorted(map(tuple, ingest.insert_absent(winners, stored).collect())))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", default)
+    assert results[0] == results[1]
 
 def test_maintained_marks_equal_recomputed_marks(spark, sf001):
     from spendlens.operators import ingest

@@ -25,3 +25,14 @@ def test_grouped_positions_with_a_hot_group_equal_row_number(spark, odd):
     w = Window.partitionBy("member_id").orderBy(*order)
     expected = df.select("doc_id", (F.row_number().over(w) - 1).alias("position"))
     assert sorted(map(tuple, got.select("doc_id", "position").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_many_groups_and_all_columns_lose_no_row(spark):
+    # Made up: 50,000 rows in 40 groups with payload columns, ordered by a scrambled key.
+    df = spark.range(50_000).select(
+        (F.col("id") % 40).alias("run"), F.xxhash64("id").alias("key"), F.sha1(F.col("id").cast("string")).alias("payload")
+    )
+    got = positions(df, [F.col("key").asc()], partition_by=["run"], num_partitions=23)
+    expected = df.withColumn("position", F.row_number().over(Window.partitionBy("run").orderBy("key")).cast("long"))
+    assert got.columns == expected.columns
+    assert got.count() == 50_000 and got.exceptAll(expected).isEmpty()
