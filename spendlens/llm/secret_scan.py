@@ -71,8 +71,10 @@ def labelled_strings(docs: DataFrame, max_docs: int = 2_000) -> DataFrame:
     """
     picked = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked.distinct()), "doc_id")
-    digest = F.sha2("text", 256)
-    random = sample.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("string"), F.lit(True).alias("random"))
+    # Several digests of each text, so that a small corpus shows most pairs of characters too.
+    seeds = sample.select(F.sha2("text", 256).alias("seed"), F.explode(F.sequence(F.lit(1), F.lit(16))).alias("turn"))
+    digest = seeds.select(F.sha2(F.concat("seed", "turn"), 256).alias("digest"))
+    random = digest.select(F.explode(F.array("digest", F.base64(F.unhex("digest")))).alias("string"), F.lit(True).alias("random"))
     words = F.filter(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]+"), F.lit(0)), lambda word: F.length(word) < 20)
     # The words are a column of their own, so that they are not found again for every triple.
     found = sample.select(words.alias("words"))
