@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import doc_date_from_text
@@ -65,8 +65,8 @@ def expense_reject_reason(records: DataFrame):
     )
 
 
-def normalize_expenses(records: DataFrame) -> DataFrame:
-    """Typed expense rows from decoded expense records.
+def normalize_expenses(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed expense rows from decoded expense records, with the columns ``keep`` carried along.
 
     Undated records are dropped; records without a code or with a bad date are excluded
     (see :func:`expense_reject_reason`). Repeated records stay.
@@ -77,6 +77,7 @@ def normalize_expenses(records: DataFrame) -> DataFrame:
         doc_date_from_text("date_text").alias("doc_date"),
         "amount",
         "category",
+        *keep,
     )
 
 
@@ -99,16 +100,21 @@ def incremental_filter(incoming: DataFrame, marks: DataFrame, lookback_days: int
     return joined.filter(keep)
 
 
+def _top_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    # Planned as ``row_number() == 1``, which Spark turns into a partial per-key limit before the
+    # shuffle (``WindowGroupLimit``), so a heavily repeated key is reduced on the map side.
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def first_per_key(rows: DataFrame, key: str | Sequence[str] = "doc_id", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """The first row of each key by ``order``.
+    """The first row of each key by ``order``."""
+    return _top_per_key(rows, key, [F.col(c).asc() for c in order])
 
-    Planned as ``row_number() == 1``, which Spark turns into a partial per-key limit
-    before the shuffle (``WindowGroupLimit``), so a heavily repeated key is reduced on
-    the map side.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+def last_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by ``order``."""
+    return _top_per_key(rows, key, [F.col(c).desc() for c in order])
 
 
 def stored_rows_among(stored: DataFrame, batch: DataFrame, key: str = "doc_id", columns: Sequence[str] | None = None) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import member_label
-from spendlens.operators import drilldown, quality, spending
-from spendlens.operators.ledger import MAX_SELECTED, build_ledger, in_period, selected_rows
+from spendlens.operators import drilldown, members, quality, spending
+from spendlens.operators.ledger import MAX_SELECTED, build_ledger, in_period, period_condition, selected_rows
 from spendlens.plans import tables as out
 from spendlens.plans.workspace import new_workspace
-from spendlens.sources.tables import read_expenses, read_members, table_path
+from spendlens.sources.tables import read_expenses, read_members, read_party_terms, table_path
 
 # Members whose labels form the default drill-down selection: the three largest spenders
 # of the stored history.
@@ -263,3 +263,20 @@ def refund_summary(spark, tables_dir, start=None, end=None):
 def category_variant_groups(spark, tables_dir):
     """Category spellings that differ only by case, accents or trailing punctuation."""
     return quality.category_variant_groups(ledger(spark, tables_dir))
+
+
+def house_overview_by_id(spark, tables_dir, start=None, end=None):
+    """Headline figures, party ranking and member ranking with members told apart by id."""
+    return members.house_overview_by_id(period(spark, tables_dir, start, end))
+
+
+def member_vs_state_median(spark, tables_dir, start=None, end=None):
+    """Each member's monthly spend beside the median of the members of their state."""
+    expenses = _expenses(spark, tables_dir).where(period_condition(start, end))
+    return members.member_vs_state_median(expenses, _members(spark, tables_dir))
+
+
+def party_switch_spend(spark, tables_dir):
+    """Spend before and after each party switch, by the party held when the document was dated."""
+    terms = read_party_terms(spark, table_path(tables_dir, "party_terms"))
+    return members.party_switch_spend(_expenses(spark, tables_dir), _members(spark, tables_dir), terms)

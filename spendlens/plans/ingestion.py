@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import ingest, loadstats
+from spendlens.operators import claims, ingest, loadstats
 from spendlens.sources import pages
 from spendlens.sources.tables import read_expenses, read_members, read_raw_pages, table_path
 
@@ -148,3 +148,20 @@ def member_party_history(spark, tables_dir):
 def amended_documents(spark, tables_dir):
     """Document codes that arrive in more than one version, with the runs of each version."""
     return loadstats.amended_documents(_normalized(spark, tables_dir))
+
+
+def supplier_payments(spark, tables_dir):
+    """Spend per supplier on the landed pages, with the member who spent most there."""
+    records = pages.expense_records(_raw(spark, tables_dir), keep_record=True).withColumn("supplier", pages.supplier_name())
+    return claims.supplier_payments(ingest.normalize_expenses(records, keep=["fetched_at", "supplier"]))
+
+
+def double_counted_claims(spark, tables_dir):
+    """Claims that stored and newly landed documents hold under several codes."""
+    return claims.double_counted_claims(_stored(spark, tables_dir), appended_without_marks(spark, tables_dir))
+
+
+def document_versions(spark, tables_dir):
+    """Stored expenses with the newest landed version of each document (computed, not written)."""
+    versions = ingest.normalize_expenses(pages.expense_records(_raw(spark, tables_dir)), keep=["fetched_at"])
+    return claims.refreshed_documents(_stored(spark, tables_dir), versions)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spendlens import schemas
 from spendlens.operators import ingest, loadstats
 from spendlens.operators.ledger import build_ledger
+from spendlens.plans import ingestion
 from spendlens.plans import tables as out
 from spendlens.plans.store import Store
 from spendlens.plans.workspace import new_workspace
@@ -166,3 +167,13 @@ def ledger_after_load(spark: SparkSession, tables_dir: str, root: str | None = N
     path = f"{store.root}/ledger"
     out.write_ledger(build_ledger(store.expenses(), store.members()), path)
     return out.read_ledger(spark, path)
+
+
+def refresh_stored_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the stored expenses, brought up to the newest landed version of each document, as a new snapshot.
+
+    ``path`` is a folder that does not exist yet; the default is a new one.
+    """
+    path = path or new_workspace(spark, "refreshed-expenses")
+    ingestion.document_versions(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)

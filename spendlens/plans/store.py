@@ -29,6 +29,9 @@ from spendlens import schemas
 from spendlens.operators.ingest import high_water_marks
 from spendlens.plans.commits import CommitLog
 
+#: Kind of the markers that name withdrawn loads.
+WITHDRAWN = "withdrawn"
+
 
 class Store:
     """Member snapshots and expense batches under ``root``, over base tables."""
@@ -44,7 +47,14 @@ class Store:
         return self.log.path(kind, key, ident)
 
     def commits(self, kind: str) -> list[str]:
-        return self.log.ids(kind)
+        """Committed ids that count, oldest first: all but those of withdrawn loads."""
+        withdrawn = set(self.log.ids(WITHDRAWN))
+        return [ident for ident in self.log.ids(kind) if ident not in withdrawn]
+
+    def withdraw(self, load_id: str) -> None:
+        """Stop counting everything a load wrote, so that it can be done anew under another id."""
+        if not self.is_committed(WITHDRAWN, load_id):
+            self.log.commit(WITHDRAWN, load_id)
 
     def is_committed(self, kind: str, ident: str) -> bool:
         return self.log.is_committed(kind, ident)

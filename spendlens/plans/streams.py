@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.operators.ledger import build_ledger
 from spendlens.plans.load import open_store
 from spendlens.plans.workspace import new_workspace
-from spendlens.sources.tables import table_path
-from spendlens.streaming import loader, page_status
+from spendlens.sources.tables import read_expenses, read_members, table_path
+from spendlens.streaming import alerts, loader, page_status
 
 
 def collect_and_load_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -30,3 +31,12 @@ def page_status_stream(spark: SparkSession, tables_dir: str, root: str | None =
     return page_status.run_page_status_stream(
         spark, table_path(tables_dir, "raw_pages"), f"{root}/out", f"{root}/_stream"
     )
+
+
+def outlier_alert_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """New documents above ten times the ledger's mean amount, found while pages land; returns all alerts."""
+    root = root or new_workspace(spark, "alerts")
+    expenses = read_expenses(spark, table_path(tables_dir, "expenses"))
+    ledger = build_ledger(expenses, read_members(spark, table_path(tables_dir, "members")))
+    source = table_path(tables_dir, "raw_pages")
+    return alerts.run_outlier_alerts(spark, source, ledger, expenses, f"{root}/out", f"{root}/_stream")

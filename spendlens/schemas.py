@@ -30,6 +30,13 @@ RAW_PAGES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+PARTY_TERMS = T.StructType([
+    T.StructField("term_id", T.LongType()),
+    T.StructField("member_id", T.LongType()),
+    T.StructField("party", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+])
+
 LEDGER = T.StructType([
     T.StructField("doc_id", T.StringType()),
     T.StructField("member_id", T.LongType()),

@@ -155,3 +155,8 @@ def expense_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFram
 def roster_records(raw_pages: DataFrame, keep_record: bool = False) -> DataFrame:
     """Decoded records of the kept roster pages of landed pages."""
     return roster_fields(page_records(raw_pages.filter(F.col("member_id").isNull())), keep_record)
+
+
+def supplier_name() -> Column:
+    """Supplier named by an expense record kept as ``record``."""
+    return _field("nomeFornecedor")

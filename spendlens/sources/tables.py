@@ -28,6 +28,10 @@ def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_PAGES).parquet(path)
 
 
+def read_party_terms(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.PARTY_TERMS).parquet(path)
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The three tables of the loader, keyed by name."""
     return {

@@ -1,21 +1,21 @@
 """The collection run over a stream of landed pages, applied run by run.
 
-Each micro-batch is first landed in the store as a committed table of its own (a
-re-executed micro-batch is skipped). A run is *sealed* once pages of a newer run have
-landed, or when the input ends; sealed runs are applied in ascending run id, each as
-one batch load of that run alone against the store the earlier runs left (see
-:func:`spendlens.plans.load.collect_and_load`), so marks move between runs exactly
-as in a sequential load. A run is applied when its members snapshot is committed;
-a restart resumes the stream from its checkpoint and skips applied runs and any write
-already committed, so no run is applied twice or skipped.
-
-Pages of a run that land after the run was applied are not applied (that would apply
-the run twice); they are written to the store's ``late`` table for repair. A run's pages
-should finish landing before a newer run starts.
+Each micro-batch is landed in the store as a committed table of its own (a re-executed
+micro-batch is skipped). Once the stream has caught up, the landed runs are applied in
+ascending run id, each as one batch load of that run alone against the store the earlier
+runs left (see :func:`spendlens.plans.load.collect_and_load`), so marks move between runs
+exactly as in a sequential load.
+
+A load's id names its run and all pages landed for it and the runs before it. When a page lands
+after its run was applied, the ids of that run and of the later ones change: their old
+loads are withdrawn and the runs are applied anew, with the late page in its place. The final store therefore
+depends neither on landing order nor on how the pages are split into batches. A restart
+resumes the stream from its checkpoint and skips every load already committed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +28,8 @@ from spendlens.sources import pages
 from spendlens.streaming.source import read_pages_stream
 
 
-def run_id_of(run: int) -> str:
-    return f"run-{run}"
-
-
 class RunByRunLoader:
-    """Applies sealed runs of landed pages to a store.
+    """Applies landed runs of pages to a store.
 
     ``apply`` loads one run's pages; by default the full collection run
     (members and expenses), or only the roster with ``members_only``.
@@ -41,69 +37,52 @@ class RunByRunLoader:
 
     def __init__(self, store: Store, members_only: bool = False):
         self.store = store
-        self.apply: Callable[[DataFrame, int], None] = self._apply_roster if members_only else self._apply_full
+        self.apply: Callable[[DataFrame, str], None] = self._apply_roster if members_only else self._apply_full
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the micro-batch once, then record which runs it holds (a few rows).
-
-        Pages of runs that were already applied are also written to the ``late`` table,
-        so pages that arrived after their run was loaded can be found and repaired.
-        """
+        """Write the micro-batch once, then record which runs it holds (a few rows)."""
         ident = f"{batch_id:012d}"
-        if self.store.is_committed("landed_runs", ident):
-            return  # a repeated micro-batch: its runs may have been applied since it landed
         landed = self.store.write_table("landing", ident, batch)
-        runs = landed.select("run_id").distinct().withColumn("batch", F.lit(ident))
-        late_runs = [r.run_id for r in runs.collect() if self.applied(r.run_id)]
-        if late_runs:
-            self.store.write_table("late", ident, landed.filter(F.col("run_id").isin(late_runs)))
-        self.store.write_table("landed_runs", ident, runs)
-
-    def late_pages(self) -> DataFrame | None:
-        """Pages that landed after their run had been applied, or None if there are none."""
-        idents = self.store.commits("late")
-        if not idents:
-            return None
-        return self.store.spark.read.parquet(*[self.store.path("late", "load", i) for i in idents])
+        self.store.write_table("landed_runs", ident, landed.select("run_id").distinct().withColumn("batch", F.lit(ident)))
 
     def runs_landed(self) -> dict[int, list[str]]:
-        """Run id -> landed batches holding its pages, from the small per-batch run lists."""
+        """Run id -> landed batches holding its pages, in order, from the small per-batch run lists."""
         idents = self.store.commits("landed_runs")
         if not idents:
             return {}
         listing = self.store.spark.read.parquet(*[self.store.path("landed_runs", "load", i) for i in idents])
         runs: dict[int, list[str]] = {}
-        for row in listing.collect():
+        for row in listing.orderBy("run_id", "batch").collect():
             runs.setdefault(row.run_id, []).append(row.batch)
         return runs
 
-    def run_pages(self, run: int, batches: list[str]) -> DataFrame:
+    def run_pages(self, batches: list[str], run: int) -> DataFrame:
         """The landed pages of one run, read only from the batches that hold it."""
-        paths = [self.store.path("landing", "load", b) for b in sorted(batches)]
+        paths = [self.store.path("landing", "load", b) for b in batches]
         return self.store.spark.read.parquet(*paths).filter(F.col("run_id") == run)
 
-    def applied(self, run: int) -> bool:
-        return self.store.is_committed("members", run_id_of(run))
-
-    def apply_sealed(self, final: bool = False) -> list[int]:
-        """Apply every landed run that is sealed and not applied yet; returns the runs applied.
+    def apply_landed(self, final: bool = False) -> list[int]:
+        """Apply every run that is new or has got late pages, and the runs after it; returns those runs.
 
-        Work per run is bounded by that run's landed batches, not by everything landed.
+        The newest run may still be landing, so it waits unless ``final``.
         """
         landed = self.runs_landed()
-        runs = sorted(landed)
-        sealed = runs if final else runs[:-1]
-        done = []
-        for run in sealed:
-            if not self.applied(run):
-                self.apply(self.run_pages(run, landed[run]), run)
-                done.append(run)
-        return done
-
-    def _apply_full(self, run_pages: DataFrame, run: int) -> None:
-        collect_and_load(self.store, run_pages, run_id_of(run))
-
-    def _apply_roster(self, run_pages: DataFrame, run: int) -> None:
+        wanted: dict[str, int] = {}
+        seen = hashlib.sha1()
+        for run in list(landed) if final else list(landed)[:-1]:
+            seen.update(f"{run}:{','.join(landed[run])};".encode())
+            wanted[f"run-{run}-{seen.hexdigest()}"] = run
+        for load_id in {*self.store.commits("expenses"), *self.store.commits("members")} - set(wanted):
+            self.store.withdraw(load_id)
+        new = {load_id: run for load_id, run in wanted.items() if not self.store.is_committed("members", load_id)}
+        for load_id, run in new.items():
+            self.apply(self.run_pages(landed[run], run), load_id)
+        return list(new.values())
+
+    def _apply_full(self, run_pages: DataFrame, load_id: str) -> None:
+        collect_and_load(self.store, run_pages, load_id)
+
+    def _apply_roster(self, run_pages: DataFrame, load_id: str) -> None:
         roster = pages.roster_records(run_pages.filter(F.col("member_id").isNull()))
         updates = ingest.latest_member_records(ingest.normalize_members(roster), keep_order=True)
         # Runs can overlap in time: the record fetched last wins, whichever run brought it.
@@ -111,12 +90,8 @@ class RunByRunLoader:
         if seen:
             before = self.store.spark.read.parquet(self.store.path("seen_members", "load", seen[-1]))
             updates = ingest.latest_member_records(updates.unionByName(before), keep_order=True)
-        newest = self.store.write_table("seen_members", run_id_of(run), updates)
-        self.store.write_members(ingest.upsert_members(self.store.members(), newest), run_id_of(run))
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.land(batch, batch_id)
-        self.apply_sealed(final=False)
+        newest = self.store.write_table("seen_members", load_id, updates)
+        self.store.write_members(ingest.upsert_members(self.store.members(), newest), load_id)
 
 
 def run_stream(
@@ -138,11 +113,11 @@ def run_stream(
     if members_only:
         stream = stream.filter(F.col("member_id").isNull())
     query = (
-        stream.writeStream.foreachBatch(loader.on_batch)
+        stream.writeStream.foreachBatch(loader.land)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    loader.apply_sealed(final=flush_at_end)
+    loader.apply_landed(final=flush_at_end)
     return store

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("members", "expenses", "raw_pages")
+TABLES = ("members", "expenses", "raw_pages", "party_terms")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -13,6 +13,8 @@ SPECIAL = {
     "ledger_after_load": load.ledger_after_load,
     "roster_refresh_stream": streams.roster_refresh_stream,
     "page_status_stream": streams.page_status_stream,
+    "outlier_alert_stream": streams.outlier_alert_stream,
+    "refresh_stored_documents": load.refresh_stored_documents,
 }
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from spendlens.plans import ingestion, load
+from spendlens.operators.ledger import build_ledger
+from spendlens.plans import ingestion, load, streams
 from spendlens.plans.workspace import new_workspace
-from spendlens.sources.tables import read_raw_pages, table_path
-from spendlens.streaming import loader, page_status
+from spendlens.sources.tables import read_expenses, read_members, read_raw_pages, table_path
+from spendlens.streaming import alerts, loader, page_status
 
 
 def land_runs(spark, raw, folder, runs):
@@ -47,22 +48,31 @@ def test_page_status_stream_equals_batch_counts(spark, odd):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_pages_landing_after_their_run_was_applied_are_set_aside(spark, sf001):
+def test_late_pages_and_any_landing_order_give_the_sequential_store(spark, sf001):
+    """Pages of early runs land after later runs were applied, in several passes."""
     raw = read_raw_pages(spark, table_path(sf001, "raw_pages")).cache()
     work = new_workspace(spark, "late-test")
-    landing = f"{work}/landing"
-    store = load.open_store(spark, sf001, f"{work}/store")
-    runs = sorted(r.run_id for r in raw.select("run_id").distinct().collect())
-    first = raw.filter(F.col("run_id") == runs[0])
-    last_key = first.filter(F.col("member_id").isNotNull()).agg(F.max(F.struct("member_id", "page")).alias("k")).first().k
-    held_back = first.filter((F.col("member_id") == last_key.member_id) & (F.col("page") == last_key.page))
-    first.exceptAll(held_back).coalesce(1).write.parquet(f"{landing}/a")
-    raw.filter(F.col("run_id") == runs[1]).coalesce(1).write.parquet(f"{landing}/b")
-    loader.run_stream(spark, f"{landing}/*", store, f"{work}/checkpoint", flush_at_end=False)
-    assert store.is_committed("members", f"run-{runs[0]}")
-    # The held-back page of the first run lands late, after its run was applied.
-    held_back.coalesce(1).write.parquet(f"{landing}/c")
-    again = load.open_store(spark, sf001, f"{work}/store")
-    loader.run_stream(spark, f"{landing}/*", again, f"{work}/checkpoint", flush_at_end=False)
-    late = loader.RunByRunLoader(again).late_pages()
-    assert late is not None and late.count() == 1
+    part = F.pmod(F.xxhash64("run_id", "member_id", "page"), F.lit(3))
+    for turn in range(3):
+        # The first passes hold pages of all runs, so later passes bring late pages to each of them.
+        raw.filter(part == turn).coalesce(1).write.parquet(f"{work}/landing/{turn}")
+        store = load.open_store(spark, sf001, f"{work}/store")
+        loader.run_stream(spark, f"{work}/landing/*", store, f"{work}/checkpoint", flush_at_end=turn != 1)
+    expected_store = load.open_store(spark, sf001)
+    load.sequential_run_load(expected_store, raw)
+    for table in ("expenses", "members"):
+        got, expected = (sorted(map(tuple, getattr(s, table)().collect()), key=str) for s in (store, expected_store))
+        assert got == expected
+    assert loader.RunByRunLoader(load.open_store(spark, sf001, f"{work}/store")).apply_landed(final=True) == []
+
+
+def test_alerts_survive_restarts_and_repeated_pages(spark, sf001):
+    raw = read_raw_pages(spark, table_path(sf001, "raw_pages"))
+    work = new_workspace(spark, "alert-test")
+    stored = read_expenses(spark, table_path(sf001, "expenses"))
+    ledger = build_ledger(stored, read_members(spark, table_path(sf001, "members")))
+    for turn in range(2):
+        raw.coalesce(1).write.parquet(f"{work}/landing/{turn}")
+        got = alerts.run_outlier_alerts(spark, f"{work}/landing/*", ledger, stored, f"{work}/out", f"{work}/checkpoint")
+        expected = streams.outlier_alert_stream(spark, sf001)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
