@@ -7,7 +7,7 @@ task spends a few operations per byte rather than a Python call per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,12 +57,14 @@ class Words(NamedTuple):
     """Words of a block of texts, in order.
 
     ``hashes`` has one entry per word; text ``i`` owns the words ``first[i]`` to ``first[i + 1]``.
-    ``letters`` counts the code points inside words of each text.
+    ``letters`` counts the code points inside words of each text. ``stems`` has one row of hashes for each
+    stem length asked for.
     """
 
     hashes: np.ndarray
     first: np.ndarray
     letters: np.ndarray
+    stems: np.ndarray
 
     def owner(self) -> np.ndarray:
         """Index of the text that each word belongs to."""
@@ -95,9 +97,11 @@ class WordFinder:
                 powers[0] = 1
                 setattr(self, name, np.multiply.accumulate(powers))
 
-    def find(self, texts: list[bytes]) -> Words:
+    def find(self, texts: list[bytes], stem_bytes: Sequence[int] = ()) -> Words:
+        """The words of ``texts``, with stems cut to each length of ``stem_bytes``; a shorter word is its own stem."""
+        stems = np.zeros((len(stem_bytes), 0), np.uint64)
         if not texts:
-            return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64))
+            return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64), stems)
         joined = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
         begins = np.zeros(len(texts) + 1, dtype=np.int64)
         np.cumsum([len(text) + 1 for text in texts], out=begins[1:])
@@ -110,8 +114,11 @@ class WordFinder:
         sums = np.zeros(len(joined) + 1, dtype=np.uint64)
         np.cumsum(self.value[joined] * self.power[: len(joined)], out=sums[1:])
         hashes = mix((sums[end] - sums[start]) * self.inverse[start])
+        if stem_bytes:
+            cuts = np.minimum(end, start + np.array(stem_bytes)[:, None])
+            stems = mix((sums[cuts] - sums[start]) * self.inverse[start])
         letters = np.add.reduceat(self.starts_letter[joined].astype(np.int64), begins[:-1])
-        return Words(hashes, np.searchsorted(start, begins), letters)
+        return Words(hashes, np.searchsorted(start, begins), letters, stems)
 
 
 def sequence_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

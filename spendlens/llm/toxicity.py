@@ -1,7 +1,8 @@
 """Toxicity scores from a sparse logistic regression trained by FTRL-proximal.
 
-Features are the hashed words of a text, its word pairs and its pairs with one word left out
-between them, each counted once. FTRL-proximal gives every feature its own learning rate and sets the
+Features are the hashed words of a text, their stems, its word pairs and its pairs with one word left out
+between them, each counted once. Stems are the words' first bytes, in several lengths; they carry what was learned
+to other endings of a word, which matters where words are inflected or joined. FTRL-proximal gives every feature its own learning rate and sets the
 weights of features without evidence to exactly zero, so the trained model is a short list
 of weights that every task can hold.
 """
@@ -19,6 +20,7 @@ from spendlens.llm.decontamination import SEPARATORS
 from spendlens.llm.texts import WordFinder, Words, blocks, mix, text_function
 
 FEATURE_BITS = 20
+STEM_BYTES = (4, 5, 6, 7)
 
 
 class ToxicityModel(NamedTuple):
@@ -30,9 +32,9 @@ class ToxicityModel(NamedTuple):
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Feature slot and text index of every word, word pair and skip pair of a block."""
+    """Feature slot and text index of every word, stem, word pair and skip pair of a block."""
     owner = words.owner()
-    slots, owners = [words.hashes], [owner]
+    slots, owners = [words.hashes, *words.stems], [owner] * (1 + len(words.stems))
     for gap in (1, 2):
         same = owner[:-gap] == owner[gap:]
         pair = mix(words.hashes[:-gap] * np.uint64(2 * gap + 1) + words.hashes[gap:])
@@ -102,7 +104,7 @@ def train_toxicity(
             # A block can hold many texts; their features come out grouped by text.
             labels_left = batch.column("toxic").to_pylist()
             for texts in blocks(batch.column("text")):
-                slots, owners = _features(finder.find(texts))
+                slots, owners = _features(finder.find(texts, STEM_BYTES))
                 by_text = np.argsort(owners, kind="stable")
                 cuts = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
                 rows += [(np.unique(s).astype(np.int32), label) for s, label in zip(np.split(slots[by_text], cuts), labels_left)]
@@ -128,7 +130,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
         weights[model.slots] = model.weights
 
         def work(texts: list[bytes]) -> pa.Array:
-            slots, owners = _features(finder.find(texts))
+            slots, owners = _features(finder.find(texts, STEM_BYTES))
             used = weights[slots] != 0
             # Few features have weight; only those are made distinct within their text.
             present = np.unique(owners[used] << FEATURE_BITS | slots[used])
