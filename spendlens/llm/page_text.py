@@ -16,7 +16,13 @@ from pyspark.sql import Column
 from spendlens.llm.texts import text_function
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template title noscript iframe object svg math select datalist textarea".split())
+#: Elements that browsers do not show, or whose content only stands in for something else.
+HIDDEN = set(
+    "head script style template title noscript iframe object audio video canvas select datalist "
+    "annotation annotation-xml metadata defs desc symbol".split()
+)
+#: Elements that may stand in the head; anything else ends it.
+HEAD_CONTENT = set("head title meta link base style script noscript template".split())
 #: Blocks set apart by blank lines, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 PLAIN = set(
@@ -83,6 +89,8 @@ class PageReader(HTMLParser):
         self.open = [_Box("html", None, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT and tag != "html":
+            self._end_head()
         if tag in ("html", "body"):
             return
         if tag in CLOSES:
@@ -118,7 +126,12 @@ class PageReader(HTMLParser):
         if tag not in ("html", "body"):
             self._close({tag}, {"table"} if tag != "table" else set())
 
+    def _end_head(self) -> None:
+        self._close({"head"}, {"title", "noscript", "template", "script", "style"})
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         top = self.open[-1]
         if not top.hidden:
             top.block.line.append(data)

@@ -146,6 +146,9 @@ def test_toxicity_generalises_to_unseen_texts(spark):
     model = toxicity.train_toxicity(docs, labels)
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity("text", model).alias("s")).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(300, 400))
+    ending = [("vileness and more",), ("river and more",)]  # a form that no text had
+    found = spark.createDataFrame(ending, "text string").select(toxicity.toxicity("text", model)).collect()
+    assert found[0][0] > found[1][0]
     empty = toxicity.train_toxicity(docs, labels.limit(0))
     assert {r[0] for r in table(spark, ODD).select(toxicity.toxicity("text", empty)).collect()} == {0.5}
 
@@ -171,6 +174,9 @@ def test_languages_are_told_apart(spark):
         ("<head><title>t</title></head><div hidden>x</div><div style='display: none'>y<p>z</div>shown &amp; told", "shown & told"),
         ("<pre>a\n  b</pre><script>if (a < b) {}</script>", "a\n  b"),
         ("<div>a</div></span><div>b", "a\nb"),
+        ("<html><head><title>t</title><body><p>shown", "shown"),
+        ("<head><noscript><p>off</p></noscript><meta charset=utf-8>shown", "shown"),
+        ("<p>area <math><mi>x</mi><annotation>tex</annotation></math> <textarea>note</textarea>", "area x note"),
         (None, ""),
     ],
 )
