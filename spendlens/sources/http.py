@@ -52,7 +52,6 @@ class FetchOptions:
     backoff_seconds: float = 5.0
     retry_statuses: tuple[int, ...] = (429, 500, 502, 503, 504)
     timeout_seconds: float = 30.0
-    max_pages: int | None = None
     headers: dict = field(default_factory=lambda: {"Accept": "application/json"})
 
 
@@ -112,7 +111,7 @@ def read_key(
 ) -> Iterator[dict]:
     """Rows for one key's pages, up to and including its first terminal page."""
     page = 1
-    while options.max_pages is None or page <= options.max_pages:
+    while True:
         query = {**params, "itens": options.page_size, "pagina": page}
         status, body, error = _get_with_retries(transport, url, query, options)
         yield {

@@ -30,6 +30,13 @@ NO_STOP = "none"
 
 BODY_END = "end_of_landed_body"
 
+# A document code written as a number that a parsed record would not keep digit for digit: one with a
+# fraction or an exponent, or with more digits than a decimal holds.
+LONG_CODE = (
+    r'("codDocumento"\s*:\s*)'
+    r"(-?(?:(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|[1-9][0-9]{38,}))(?=\s*[,}])"
+)
+
 
 def stop_reason(status: Column, body: Column, parsed: Column, dados: Column) -> Column:
     """Why a page is terminal, or null when it is not."""
@@ -45,7 +52,8 @@ def parse_pages(raw_pages: DataFrame) -> DataFrame:
     """Adds ``dados`` (array of VARIANT records), ``reason`` and ``terminal``, and drops the body text."""
     # The parser ignores text after the first value. With the body inside a larger object, the
     # mark behind it is reached only if the whole body is one value.
-    whole = F.concat(F.lit('{"body":'), F.col("body"), F.lit(f',"{BODY_END}":1}}'))
+    body = F.regexp_replace("body", LONG_CODE, '$1"$2"')
+    whole = F.concat(F.lit('{"body":'), body, F.lit(f',"{BODY_END}":1}}'))
     complete = F.try_variant_get(F.col("_whole"), f"$.{BODY_END}", "int").isNotNull()
     # Of a key that an object repeats, the last value counts, as in most JSON readers.
     raw_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

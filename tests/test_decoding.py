@@ -43,6 +43,14 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert [row.doc_code for row in pages.expense_records(raw).collect()] == ["2"]
 
 
+def test_a_numeric_code_keeps_its_digits(spark):
+    codes = ["7", "1.50", "-0.0", "1.0e3", "2E+05", "9" * 42, "12345678901234567890"]
+    texts = ['"0012"', r'"say \"codDocumento\": 1.50, twice"']
+    body = '{"dados": [%s]}' % ", ".join('{"codDocumento" : %s , "tipoDespesa": "x"}' % code for code in codes + texts)
+    found = pages.expense_records(landed(spark, [(1, 5, 1, body), (1, 6, 1, '{"dados": [{"codDocumento": 01.50}]}')])).collect()
+    assert [row.doc_code for row in sorted(found, key=lambda row: row.pos)] == [*codes, "0012", 'say "codDocumento": 1.50, twice']
+
+
 def test_pages_that_land_later_for_a_loaded_run_are_loaded(spark, sf001):
     store = load.open_store(spark, sf001)
     before = store.expenses().count()

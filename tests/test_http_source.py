@@ -49,12 +49,6 @@ def test_roster_and_expense_reads(spark):
     assert report == {1: "no_records", 2: "no_records", 3: "http_null"}
 
 
-def test_max_pages_caps_a_sequence(spark):
-    keys = spark.createDataFrame([(1,)], "member_id bigint")
-    opts = http.FetchOptions(pause_seconds=0.0, retries=0, max_pages=1)
-    assert http.read_pages(keys, 1, 1, opts, factory).count() == 1
-
-
 def test_is_terminal():
     assert http.is_terminal(404, '{"dados":[1]}')
     assert http.is_terminal(200, "  ")
