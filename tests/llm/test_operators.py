@@ -203,6 +203,24 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert len(got) == len(rows)
 
 
+def linked(spark, rows):
+    """Parent and conversation of each message."""
+    got = quotations.link_replies(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    return {r.message_id: (r.parent_id, r.conversation_id) for r in got}
+
+
+def test_messages_with_the_same_words_are_told_apart(spark):
+    rows = []  # made-up conversations that all hold the same short answer
+    for k in range(0, 300, 10):
+        question = f"Is part {k} ready?"
+        rows += [(k, k, question), (k + 1, 1_000 + k, f"Yes, go on\n> {question}")]
+        rows.append((k + 2, 2_000 - k, f"Done with it.\n> Yes, go on\n> > {question}"))
+    rows += [(400, 3_000, "Hello"), (401, 3_001, "Hello"), (402, 3_002, "Hi\n> Hello"), (403, 3_003, "Hello")]
+    got = linked(spark, rows)
+    assert all(got[k + 2] == (k + 1, k) and got[k + 1] == (k, k) for k in range(0, 300, 10))
+    assert got[402] == (401, 401)  # nothing but time tells the greetings apart
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     assert simhash.near_duplicate_groups(docs).isEmpty() and simhash.without_near_duplicates(docs).isEmpty()
