@@ -4,8 +4,9 @@ Replies carry the text they answer behind ``>`` marks, one more for every step b
 split into passages of one quote level, compared by their lower-cased words, so that rewrapped lines and changed
 spacing still match. What a reply quotes is, with one mark removed, the message it answers together with the
 quotes below it; that context tells apart messages with the same words, such as "Thanks". Single passages find
-the message where only part of it is quoted. Following these links to the first message gives the conversation
-and the number of steps into it.
+the message where only part of it is quoted. Where the answered message is missing, the reply is linked to the
+nearest older one that it quotes. Following these links to the first message gives the conversation and the number of
+steps into it.
 """
 
 from __future__ import annotations
@@ -68,10 +69,9 @@ def _parts(text: str) -> dict:
     quoted, total = [], 0
     for level in range(len(levels) - 1, 0, -1):
         total = (numbers[level] + total * _BASE) % _PRIME
-        if level == 1:
-            kinds = {_number(words): _PASSAGE for words in levels[level]}
-            kinds[total] = _CONTEXT if level < len(levels) - 1 else _WORDS
-            quoted += [{"level": level, "kind": kind, "key": key.to_bytes(16)} for key, kind in kinds.items()]
+        kinds = {_number(words): _PASSAGE for words in levels[level]}
+        kinds[total] = _CONTEXT if level < len(levels) - 1 else _WORDS
+        quoted += [{"level": level, "kind": kind, "key": key.to_bytes(16)} for key, kind in kinds.items()]
     own = "\n\n".join(p["text"] for p in passages if p["level"] == 0)
     return {"text": own, "wrote": [key.to_bytes(16) for key in wrote - {0}], "quoted": quoted}
 
@@ -126,7 +126,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``sent`` orders the messages; only an earlier one can be answered. A message is recognised by its words with the
     quotes below them, or by words that no other message wrote before; failing that, the latest message with the
-    quoted words is taken. Rows without ``message_id`` or ``sent`` stay as conversations of their
+    quoted words is taken. Quotes with fewer marks go first, deeper ones count where these find no message. Rows without ``message_id`` or ``sent`` stay as conversations of their
     own; of rows that repeat a ``message_id`` the earliest is linked, and all get its result.
     """
     spark = messages.sparkSession

@@ -221,6 +221,18 @@ def test_messages_with_the_same_words_are_told_apart(spark):
     assert got[402] == (401, 401)  # nothing but time tells the greetings apart
 
 
+def test_deeper_quotes_link_where_the_answered_message_is_missing(spark):
+    rows = [  # made-up messages
+        (1, 10, "Where is the key?"),
+        (2, 20, "> Where is the key?"),
+        (3, 30, "Found it.\n> Under the mat.\n> > Where is the key?"),
+        (4, 40, "Good.\n> Never sent\n> > Found it.\n> > > Under the mat."),
+        (5, 50, "Well?\n> > Where is the key?"),
+        (6, 60, "Lost\n> Never sent\n> > Nor this"),
+    ]
+    assert linked(spark, rows) == {1: (None, 1), 2: (1, 1), 3: (1, 1), 4: (3, 1), 5: (2, 1), 6: (None, 6)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     assert simhash.near_duplicate_groups(docs).isEmpty() and simhash.without_near_duplicates(docs).isEmpty()
