@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.texts import blocks, mix, text_function
 
-DIMENSIONS = 256
+DIMENSIONS = 512
 _SPACE = 32
 #: Cells of the text-by-trigram table that is multiplied at once.
 _CELLS = 1 << 22

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -165,6 +166,13 @@ def test_languages_are_told_apart(spark):
     assert languages.language_profiles(docs.limit(0)) == {}
 
 
+def test_unrelated_words_are_nearly_orthogonal():
+    words = ["".join(chr(start + k) for k in range(12)).encode() for start in range(0x4E00, 0x4E00 + 3_000, 12)]
+    vectors = languages._unit(languages._Encoder().vectors(words)[0])
+    cosine = (vectors @ vectors.T)[~np.eye(len(words), dtype=bool)]
+    assert np.sqrt((cosine**2).mean()) < 0.05
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
