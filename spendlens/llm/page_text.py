@@ -3,11 +3,13 @@
 Pages are read tag by tag into a stack of open elements. Tags that the page leaves out are implied: a new list item
 closes the one before, a block closes an open paragraph. Hidden elements and their content
 are skipped. Blocks start on their own lines, paragraphs and headings stand apart by a
-blank line, list items get a bullet or number, and the cells of a table are aligned in columns.
+blank line, list items get a bullet or number, and the cells of a table are aligned in columns. A drop-down list shows
+its chosen option.
 """
 
 from __future__ import annotations
 
+import textwrap
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from spendlens.llm.texts import text_function
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that browsers do not show, or whose content only stands in for something else.
 HIDDEN = set(
-    "head script style template title noscript iframe object audio video canvas select datalist "
+    "head script style template title noscript iframe object audio video canvas datalist "
     "annotation annotation-xml metadata defs desc symbol".split()
 )
 #: Elements that may stand in the head; anything else ends it.
@@ -40,8 +42,10 @@ CLOSES = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
-#: Columns wider than this are not padded.
+#: Longer lines of a cell are wrapped, unless nothing stands to their right.
 WIDEST_COLUMN = 40
 _GAP = None  # asks for a blank line
 
@@ -49,12 +53,13 @@ _GAP = None  # asks for a blank line
 class _Box:
     """An open element; blocks collect finished lines and the line being written."""
 
-    def __init__(self, tag: str, parent: _Box | None, hidden: bool):
-        self.tag, self.hidden = tag, hidden
-        self.block = self if parent is None or tag in SPACED or tag in PLAIN else parent.block
+    def __init__(self, tag: str, parent: _Box | None, hidden: bool, given: dict[str, str | None] | None = None):
+        self.tag, self.hidden, self.given = tag, hidden, given or {}
+        self.block = self if parent is None or tag in SPACED or tag in PLAIN or tag == "option" else parent.block
         self.lines: list[str | None] = []
         self.line: list[str] = []
         self.rows: list[list[list[str]]] = []
+        self.options: list[tuple[_Box, str]] = []
         self.items = 0
         self.preformatted = tag == "pre" or (parent is not None and parent.preformatted)
 
@@ -67,20 +72,43 @@ class _Box:
             self.lines.append(text)
 
 
+def _wrapped(line: str) -> list[str]:
+    """A long line in pieces of the widest column. Lines laid out by spaces or as a table stay whole, as do words."""
+    if len(line) <= WIDEST_COLUMN or " | " in line or line != " ".join(line.split()):
+        return [line]
+    return textwrap.wrap(line, WIDEST_COLUMN, break_long_words=False, break_on_hyphens=False)
+
+
 def _table_lines(rows: list[list[list[str]]]) -> list[str]:
-    widths: dict[int, int] = {}
+    last = max(map(len, rows), default=0) - 1
+    rows = [[cell if i == last else [part for line in cell for part in _wrapped(line)] for i, cell in enumerate(row)] for row in rows]
+    widths = [0] * (last + 1)
     for row in rows:
         for column, cell in enumerate(row):
-            widths[column] = max([widths.get(column, 0), *map(len, cell)])
+            widths[column] = min(WIDEST_COLUMN, max([widths[column], *map(len, cell)]))
     lines = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            padded = [c if widths[i] > WIDEST_COLUMN else c.ljust(widths[i]) for i, c in enumerate(cells)]
+        done = [0] * len(row)
+        while any(at < len(cell) for at, cell in zip(done, row)):
+            padded = []
+            for i, cell in enumerate(row):
+                padded.append((cell[done[i]] if done[i] < len(cell) else "").ljust(widths[i]))
+                done[i] += 1
+                if len(padded[-1]) > widths[i]:
+                    break  # the cells to the right go on below a line that reaches into them
             lines.append(" | ".join(padded).rstrip())
     return lines
 
 
+def _choice(select: _Box) -> list[str]:
+    """The options that a closed drop-down list or an open list shows."""
+    size = select.given.get("size") or ""
+    if "multiple" in select.given or (size.isdecimal() and int(size) > 1):
+        return [text for _, text in select.options]
+    chosen = [text for option, text in select.options if "selected" in option.given][-1:]
+    return chosen or [text for option, text in select.options if "disabled" not in option.given][:1]
+
+
 class PageReader(HTMLParser):
     """Builds the boxes of one page and renders each as it closes."""
 
@@ -114,8 +142,9 @@ class PageReader(HTMLParser):
         given = dict(attrs)
         style = (given.get("style") or "").replace(" ", "").lower()
         unseen = tag in HIDDEN or "hidden" in given or "display:none" in style or "visibility:hidden" in style
-        box = _Box(tag, top, top.hidden or unseen)
-        if box.block is box and not box.hidden:
+        # A chosen option is shown even if it is hidden in the open list.
+        box = _Box(tag, top, top.hidden or (unseen and tag != "option"), given)
+        if box.block is box and not box.hidden and tag != "option":
             top.block.end_line()
         self.open.append(box)
 
@@ -133,7 +162,7 @@ class PageReader(HTMLParser):
         if data.strip():
             self._end_head()
         top = self.open[-1]
-        if not top.hidden:
+        if not top.hidden and top.tag not in ("select", "optgroup"):
             top.block.line.append(data)
 
     def _close(self, tags: set[str], until: set[str]) -> None:
@@ -147,9 +176,20 @@ class PageReader(HTMLParser):
                 return
 
     def _finish(self, box: _Box) -> None:
+        if box.tag == "select" and not box.hidden:
+            shown = _choice(box)
+            if len(shown) > 1:
+                box.block.end_line()
+                box.block.lines += shown
+            else:
+                box.block.line += shown
         if box.block is not box or box.hidden:
             return
         box.end_line()
+        select = next((b for b in reversed(self.open) if b.tag == "select"), None)
+        if box.tag == "option" and select is not None:
+            select.options.append((box, box.given.get("label") or " ".join(line for line in box.lines if line)))
+            return
         parent = self.open[-1].block
         if box.tag in ("td", "th", "tr", "thead", "tbody", "tfoot"):
             table = next((b for b in reversed(self.open) if b.tag == "table"), None)

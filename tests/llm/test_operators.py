@@ -185,6 +185,13 @@ def test_unrelated_words_are_nearly_orthogonal():
         ("<html><head><title>t</title><body><p>shown", "shown"),
         ("<head><noscript><p>off</p></noscript><meta charset=utf-8>shown", "shown"),
         ("<p>area <math><mi>x</mi><annotation>tex</annotation></math> <textarea>note</textarea>", "area x note"),
+        (
+            f"<table><tr><td>{'word ' * 10}<td>x<tr><td>a<td>y<tr><td>{'b' * 50}<td>z</table>",
+            "\n".join([f"{('word ' * 8).ljust(40)} | x", f"{'word word':40} |", f"{'a':40} | y", "b" * 50, f"{'':40} | z"]),
+        ),
+        ("<p>Size <select><option>S<option selected>M<option>L</select> left", "Size M left"),
+        ("<select><optgroup label=g><option disabled>-<option>S</optgroup><option>M</select>", "S"),
+        ("<select multiple><option>S<option>M</select>", "S\nM"),
         (None, ""),
     ],
 )
