@@ -47,9 +47,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every text, with the byte of the text at which each piece ends."""
+    """Piece ids of every text, with the byte of the text at which each piece ends, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
-    return encode_pieces(docs, model).select("doc_id", "ids", "stops")
+    return encode_pieces(docs, model).select("doc_id", "ids", "stops", "decoded")
 
 
 STAGES = [

@@ -48,6 +48,7 @@ def test_every_stage_decides_on_what_it_is_given(spark, tmp_path):
     assert set(masked) == set(clean) and masked[303] == f"{prose(902)} [secret]" and masked[304] is None
     assert all(masked[i] == clean[i] for i in clean if i != 303)
     assert {row.doc_id for row in encoded} == set(masked) and all(bool(row.ids) == bool(masked[row.doc_id]) for row in encoded)
+    assert all(row.decoded == (masked[row.doc_id] or "") for row in encoded)
 
 
 def test_empty_tables_pass_through(spark, tmp_path):
