@@ -16,7 +16,9 @@ from spendlens.llm.decontamination import benchmark_overlap
 from spendlens.llm.languages import language, language_profiles
 from spendlens.llm.quality import fails_rules, text_quality, trust_weights
 from spendlens.llm.page_text import page_text
+from spendlens.llm.periodic import strongest, without_repetition
 from spendlens.llm.pieces import encode_pieces
+from spendlens.llm.repeats import without_repeated_passages
 from spendlens.llm.secret_scan import KINDS, RANDOM, labelled_strings, secret_spans, train_models
 from spendlens.llm.shard_tree import balanced_tree, shard_of, with_new_shard
 from spendlens.llm.simhash import near_duplicate_groups
@@ -184,3 +186,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = language_profiles(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language("text", profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def first_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stay once passages of 20 words found earlier are removed, as a digest."""
+    found = without_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text of ``docs(doc_id, text)``: their number, the strongest one, and digests.
+
+    One digest covers all runs, the other the text without its repetitions.
+    """
+    found = docs.select("doc_id", without_repetition("text").alias("r")).select("doc_id", "r.runs", "r.text", strongest("r.runs").alias("top"))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(F.lit(1000) * F.col("top.length") / F.col("top.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
