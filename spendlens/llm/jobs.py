@@ -158,7 +158,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs.select("doc_id", text_quality("text", weights).alias("m")).select("doc_id", "m.*").write.parquet(folder)
     measured = spark.read.parquet(folder).withColumn("base_failed", fails_rules())
     least = _threshold(measured.where("not base_failed"), labels)
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    judged = measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    return judged.select(*[name for name in judged.columns if name != "score"], "score")
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
