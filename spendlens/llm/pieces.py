@@ -26,7 +26,9 @@ _SPACE_BYTES = SPACE.encode()
 #: A word with the spaces before it.
 _WORD = re.compile(" +[^ ]*")
 #: Words remembered in a task before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
+#: Bytes of text encoded at once.
+BLOCK_BYTES = 1 << 18
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -191,7 +193,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         encoder = PieceEncoder(model.value)
         for batch in batches:
             start = 0
-            for texts in blocks(batch.column("text")):
+            for texts in blocks(batch.column("text"), BLOCK_BYTES):
                 ids, stops, first = encoder.encode([text.decode("utf-8", "replace") for text in texts])
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(part)) for part in (ids, stops)]
                 decoded = encoder.model.decode([ids[a:b].tolist() for a, b in zip(first, first[1:])], num_threads=1)

@@ -8,6 +8,7 @@ task spends a few operations per byte rather than a Python call per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-#: Bytes of one block of texts; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+#: Bytes of one block of texts; a longer text is a block of its own. Working arrays take about 60 bytes for each.
+BLOCK_BYTES = 1 << 19
+#: Texts turned into Python objects at once.
+_ROWS = 256
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -25,7 +28,8 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """The texts of an Arrow column in order, in lists of about ``limit`` bytes; null becomes empty."""
     texts, size = [], 0
-    for text in column.cast(pa.binary()).to_pylist():
+    parts = (column.slice(start, _ROWS).cast(pa.binary()).to_pylist() for start in range(0, len(column), _ROWS))
+    for text in chain.from_iterable(parts):
         text = text or b""
         if texts and size + len(text) > limit:
             yield texts
