@@ -53,6 +53,13 @@ def month_after(month: str) -> dt.date:
     return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
 
 
+def months_later(month: str, n: int) -> str:
+    """The ``yyyy-MM`` month ``n`` months later (earlier if negative), not before year 1."""
+    first = month_start(month)
+    year, rest = divmod(max(first.year * 12 + first.month - 1 + n, 12), 12)
+    return f"{year:04}-{rest + 1:02}"
+
+
 def period_condition(start: str | None = None, end: str | None = None, date_col: str = "doc_date") -> Column:
     """Predicate of a month range, both ends inclusive, as a date range.
 

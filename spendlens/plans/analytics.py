@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import member_label
-from spendlens.operators import drilldown, members, quality, spending
-from spendlens.operators.ledger import MAX_SELECTED, build_ledger, in_period, period_condition, selected_rows
+from spendlens.operators import drilldown, levels, members, quality, sketches, spending
+from spendlens.operators.ledger import MAX_SELECTED, build_ledger, in_period, months_later, period_condition, selected_rows
 from spendlens.plans import tables as out
 from spendlens.plans.workspace import new_workspace
 from spendlens.sources.tables import read_expenses, read_members, read_party_terms, table_path
@@ -280,3 +280,37 @@ def party_switch_spend(spark, tables_dir):
     """Spend before and after each party switch, by the party held when the document was dated."""
     terms = read_party_terms(spark, table_path(tables_dir, "party_terms"))
     return members.party_switch_spend(_expenses(spark, tables_dir), _members(spark, tables_dir), terms)
+
+
+def _stored_sketches(spark: SparkSession, rows: DataFrame, name: str, path: str | None) -> DataFrame:
+    path = path or new_workspace(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spender_turnover(spark, tables_dir, start_a=None, end_a=None, start_b=None, end_b=None, path=None):
+    """Spenders that each party kept, gained and lost between two periods.
+
+    By default the ledger's first twelve months are compared with its last twelve. ``path`` is a new folder for the monthly sketches.
+    """
+    monthly = _stored_sketches(spark, sketches.spenders_by_month(ledger(spark, tables_dir)), "spenders", path)
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        first = last = "0001-01"
+    a = (start_a or first, end_a or months_later(first, 11))
+    b = (start_b or months_later(last, -11), end_b or last)
+    return sketches.spender_turnover(monthly, a, b)
+
+
+def category_outliers(spark, tables_dir, start=None, end=None, path=None):
+    """Documents above ten times the median amount of their category.
+
+    ``path`` is a new folder for the monthly sketches of amounts.
+    """
+    monthly = _stored_sketches(spark, sketches.amounts_by_month(period(spark, tables_dir, start, end)), "amounts", path)
+    return sketches.category_outliers(period(spark, tables_dir, start, end), sketches.typical_amounts(monthly, start, end))
+
+
+def spend_level_changes(spark, tables_dir, start=None, end=None):
+    """Stretches of even monthly spend of every member label, with the change between them."""
+    return levels.spend_level_changes(monthly_series_all_members(spark, tables_dir, start, end))

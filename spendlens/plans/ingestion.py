@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import claims, ingest, loadstats
+from spendlens.operators import claims, ingest, loadstats, suppliers
 from spendlens.sources import pages
 from spendlens.sources.tables import read_expenses, read_members, read_raw_pages, table_path
 
@@ -156,6 +156,11 @@ def supplier_payments(spark, tables_dir):
     return claims.supplier_payments(ingest.normalize_expenses(records, keep=["fetched_at", "supplier"]))
 
 
+def supplier_name_matches(spark, tables_dir, min_similarity=0.7):
+    """Pairs of suppliers that are probably one firm, with what each received."""
+    return suppliers.supplier_name_matches(supplier_payments(spark, tables_dir), min_similarity)
+
+
 def double_counted_claims(spark, tables_dir):
     """Claims that stored and newly landed documents hold under several codes."""
     return claims.double_counted_claims(_stored(spark, tables_dir), appended_without_marks(spark, tables_dir))

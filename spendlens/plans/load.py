@@ -8,7 +8,7 @@ One load:
 2. writes the rejected records and the load report;
 3. reads the high-water marks from the expenses stored *before* the load, writes the
    first-wins candidates dated after them, and appends those whose code is not stored
-   as one batch;
+   as one batch, reading only the stored batches that may hold one of the codes;
 4. upserts the members from the roster and writes a new complete snapshot.
 
 Every write is committed under the load id, so replaying a finished load or restarting
@@ -53,7 +53,6 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_
     member's mark, because they were published late; ``None`` drops the date test.
     """
     members_before = store.members()
-    stored = store.expenses()
     marks = store.marks()
 
     decoded = store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages))
@@ -67,7 +66,7 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_
     # First-wins candidates are written once: both joins of the store lookup read this copy.
     kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks, lookback_days)
     candidates = store.write_derived("candidates", load_id, ingest.first_per_key(kept, "doc_id", ingest.RECORD_ORDER))
-    appended = ingest.insert_absent(candidates, stored, "doc_id").select(*schemas.EXPENSE_COLUMNS)
+    appended = ingest.insert_absent(candidates, store.expenses_for(candidates), "doc_id").select(*schemas.EXPENSE_COLUMNS)
     store.append_expenses(appended, load_id)
 
     refreshed = ingest.roster_refresh(ingest.normalize_members(roster), members_before)

@@ -4,6 +4,7 @@ Layout under one root folder::
 
     members/snapshot=<id>/   a complete members table per refresh
     expenses/batch=<id>/     the expense rows one load appended
+    codes/batch=<id>/        bitmap of the document codes in a batch
     pages/load=<id>/         decoded pages of a load (rewritten when a load is repeated)
     rejects/load=<id>/       records set aside by a load, with reasons
     reports/load=<id>/       the load report (one row per fetch sequence)
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
+from spendlens.operators.codes import batches_holding, code_bitmap
 from spendlens.operators.ingest import high_water_marks
 from spendlens.plans.commits import CommitLog
 
@@ -77,8 +79,24 @@ class Store:
         appended = self.spark.read.schema(schemas.EXPENSES).parquet(*batches)
         return self.base_expenses.unionByName(appended)
 
+    def expenses_for(self, codes: DataFrame) -> DataFrame:
+        """Base expenses plus the committed batches that may hold a ``doc_id`` of ``codes``.
+
+        The bitmaps of the batches tell; a batch without one (a load stopped before writing it) is read too.
+        """
+        batches = self.commits("expenses")
+        indexed = set(self.commits("codes")).intersection(batches)
+        if not indexed:
+            return self.expenses()
+        bitmaps = self.spark.read.parquet(*[self.path("codes", "batch", b) for b in batches if b in indexed])
+        holding = {row.batch for row in batches_holding(codes, bitmaps).collect()}
+        paths = [self.path("expenses", "batch", b) for b in batches if b in holding or b not in indexed]
+        if not paths:
+            return self.base_expenses
+        return self.base_expenses.unionByName(self.spark.read.schema(schemas.EXPENSES).parquet(*paths))
+
     def append_expenses(self, rows: DataFrame, batch_id: str) -> bool:
-        """Append one complete batch, then fold it into the marks table.
+        """Append one complete batch, then fold it into the marks table and write the bitmap of its codes.
 
         Returns False when the batch was committed before.
         """
@@ -91,6 +109,8 @@ class Store:
             .agg(F.max("mark").alias("mark"))
         )
         self._write_once("marks", "after", batch_id, merged)
+        if not self.is_committed("codes", batch_id):
+            self._write_once("codes", "batch", batch_id, code_bitmap(batch, batch_id))
         return written
 
     def marks(self) -> DataFrame:

@@ -8,7 +8,7 @@ from spendlens.operators.ledger import build_ledger
 from spendlens.plans.load import open_store
 from spendlens.plans.workspace import new_workspace
 from spendlens.sources.tables import read_expenses, read_members, table_path
-from spendlens.streaming import alerts, loader, page_status
+from spendlens.streaming import alerts, feed, loader, page_status, top_spenders
 
 
 def collect_and_load_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -40,3 +40,16 @@ def outlier_alert_stream(spark: SparkSession, tables_dir: str, root: str | None
     ledger = build_ledger(expenses, read_members(spark, table_path(tables_dir, "members")))
     source = table_path(tables_dir, "raw_pages")
     return alerts.run_outlier_alerts(spark, source, ledger, expenses, f"{root}/out", f"{root}/_stream")
+
+
+def new_document_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every document that lands and is not stored, issued once while pages land; returns all issued."""
+    root = root or new_workspace(spark, "feed")
+    expenses = read_expenses(spark, table_path(tables_dir, "expenses"))
+    return feed.run_document_feed(spark, table_path(tables_dir, "raw_pages"), expenses, f"{root}/out", f"{root}/_stream")
+
+
+def live_top_spenders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The biggest spenders of the expenses read as a stream, with bounds of what they spent."""
+    root = root or new_workspace(spark, "top-spenders")
+    return top_spenders.run_top_spenders(spark, table_path(tables_dir, "expenses"), f"{root}/out", f"{root}/_stream")

@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens import schemas
@@ -107,10 +108,9 @@ def _get_with_retries(transport: Transport, url: str, params: dict, options: Fet
 
 
 def read_key(
-    transport: Transport, run_id: int, member_id: int | None, url: str, params: dict, options: FetchOptions
+    transport: Transport, run_id: int, member_id: int | None, url: str, params: dict, options: FetchOptions, page: int = 1
 ) -> Iterator[dict]:
-    """Rows for one key's pages, up to and including its first terminal page."""
-    page = 1
+    """Rows for one key's pages from ``page`` on, up to and including its first terminal page."""
     while True:
         query = {**params, "itens": options.page_size, "pagina": page}
         status, body, error = _get_with_retries(transport, url, query, options)
@@ -131,11 +131,11 @@ def _reader(run_id: int, options: FetchOptions, factory: Callable[[FetchOptions]
     def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = factory(options)
         for keys in batches:
-            for member_id in keys["member_id"].tolist():
+            for member_id, page in zip(keys["member_id"].tolist(), keys["next_page"].tolist()):
                 key = None if pd.isna(member_id) else int(member_id)
                 url = ROSTER_URL if key is None else EXPENSES_URL.format(member_id=key)
                 params = ROSTER_PARAMS if key is None else EXPENSE_PARAMS
-                for row in read_key(transport, run_id, key, url, params, options):
+                for row in read_key(transport, run_id, key, url, params, options, page):
                     yield pd.DataFrame([row], columns=columns).astype({"member_id": "Int64", "page": "int32", "status": "Int32"})
 
     return read_partition
@@ -150,10 +150,12 @@ def read_pages(
 ) -> DataFrame:
     """Landed pages for every key of ``keys`` (column ``member_id``; null = the roster).
 
+    Reading starts at page 1, or at the page that a column ``next_page`` names.
     ``max_parallel`` partitions read concurrently. The result is lazy and re-running it
     fetches again, so land it once (write it) before transforming it.
     """
-    return keys.select("member_id").repartition(max_parallel).mapInPandas(
+    start = F.col("next_page") if "next_page" in keys.columns else F.lit(1)
+    return keys.select("member_id", start.alias("next_page")).repartition(max_parallel).mapInPandas(
         _reader(run_id, options, transport_factory), schemas.RAW_PAGES
     )
 

@@ -7,20 +7,15 @@ alerts, and written by the file sink, whose log makes a restart neither repeat n
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.operators.drilldown import flag_outliers, outlier_baseline
-from spendlens.operators.ingest import normalize_expenses
 from spendlens.schemas import EXPENSE_COLUMNS, EXPENSES
-from spendlens.sources import pages
-from spendlens.streaming.source import read_pages_stream
+from spendlens.streaming.source import landed_documents, read_pages_stream
 
 
 def outlier_alerts(landed: DataFrame, stored: DataFrame, baseline: DataFrame) -> DataFrame:
     """Distinct documents of ``landed`` pages that are not stored and lie above the baseline's limit."""
-    readable = pages.parse_pages(landed.where("member_id is not null")).withColumn("kept", ~F.col("terminal"))
-    incoming = normalize_expenses(pages.expense_fields(pages.records_of(readable)))
-    above = flag_outliers(incoming, None, baseline=baseline).where("is_outlier").select(*EXPENSE_COLUMNS)
+    above = flag_outliers(landed_documents(landed), None, baseline=baseline).where("is_outlier").select(*EXPENSE_COLUMNS)
     return above.join(stored.select("doc_id"), "doc_id", "left_anti").select(*EXPENSE_COLUMNS).dropDuplicates()
 
 
