@@ -4,12 +4,16 @@ Pages are read tag by tag into a stack of open elements. Tags that the page leav
 closes the one before, a block closes an open paragraph. Hidden elements and their content
 are skipped. Blocks start on their own lines, paragraphs and headings stand apart by a
 blank line, list items get a bullet or number, and the cells of a table are aligned in columns. A drop-down list shows
-its chosen option.
+its chosen option, closed details show their summary. Rules of style sheets and cells that span columns or rows are not followed.
+
+The places of the open elements are kept by tag, so no tag has to search the stack.
 """
 
 from __future__ import annotations
 
+import re
 import textwrap
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,9 +49,12 @@ CLOSES = {
     "option": ({"option"}, {"select", "datalist"}),
     "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
+#: Kinds of input that are buttons with their value as text.
+BUTTONS = {"submit", "reset", "button"}
 #: Longer lines of a cell are wrapped, unless nothing stands to their right.
 WIDEST_COLUMN = 40
 _GAP = None  # asks for a blank line
+_NUMBER = re.compile(r"-?[0-9]{1,9}")
 
 
 class _Box:
@@ -60,7 +67,10 @@ class _Box:
         self.line: list[str] = []
         self.rows: list[list[list[str]]] = []
         self.options: list[tuple[_Box, str]] = []
-        self.items = 0
+        start = self.given.get("start") or ""
+        self.items = int(start) - 1 if tag == "ol" and _NUMBER.fullmatch(start) else 0
+        self.invisible = parent is not None and parent.invisible  # takes its place, but descendants may be shown
+        self.shut = tag == "details" and "open" not in self.given
         self.preformatted = tag == "pre" or (parent is not None and parent.preformatted)
 
     def end_line(self) -> None:
@@ -115,6 +125,7 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Box("html", None, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT and tag != "html":
@@ -128,9 +139,12 @@ class PageReader(HTMLParser):
         top = self.open[-1]
         if tag == "br":
             if not top.hidden:
-                (top.line if top.block is top else top.block.line).append("\n" if top.preformatted else "")
-                if not top.preformatted:
+                if top.preformatted:
+                    top.block.line.append("\n")
+                elif "".join(top.block.line).strip():
                     top.block.end_line()
+                else:
+                    top.block.lines.append("")
             return
         if tag in VOID:
             if tag == "hr" and not top.hidden:
@@ -138,14 +152,22 @@ class PageReader(HTMLParser):
                 top.block.lines.append(_GAP)
             elif tag == "img" and not top.hidden:
                 top.block.line.append(" ")
+            elif tag == "input" and not top.hidden and not top.invisible:
+                given = dict(attrs)
+                if (given.get("type") or "").lower() in BUTTONS:
+                    top.block.line.append(f" {given.get('value') or ''} ")
             return
         given = dict(attrs)
         style = (given.get("style") or "").replace(" ", "").lower()
-        unseen = tag in HIDDEN or "hidden" in given or "display:none" in style or "visibility:hidden" in style
+        unseen = tag in HIDDEN or "hidden" in given or "display:none" in style or (tag == "dialog" and "open" not in given)
+        unseen |= top.shut and tag != "summary"
         # A chosen option is shown even if it is hidden in the open list.
         box = _Box(tag, top, top.hidden or (unseen and tag != "option"), given)
+        if "visibility:" in style:
+            box.invisible = "visibility:hidden" in style or "visibility:collapse" in style
         if box.block is box and not box.hidden and tag != "option":
             top.block.end_line()
+        self.places[tag].append(len(self.open))
         self.open.append(box)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -162,18 +184,24 @@ class PageReader(HTMLParser):
         if data.strip():
             self._end_head()
         top = self.open[-1]
-        if not top.hidden and top.tag not in ("select", "optgroup"):
+        if not (top.hidden or top.invisible or top.shut or top.tag in ("select", "optgroup")):
             top.block.line.append(data)
 
     def _close(self, tags: set[str], until: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all inside it, if none of ``until`` stands between."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth:
-                    self._finish(self.open.pop())
-                return
-            if self.open[depth].tag in until:
-                return
+        depth = self._innermost(*tags)
+        if depth and depth >= self._innermost(*until):
+            while len(self.open) > depth:
+                self._finish(self._pop())
+
+    def _innermost(self, *tags: str) -> int:
+        """Place of the innermost open element of ``tags``, 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _pop(self) -> _Box:
+        box = self.open.pop()
+        self.places[box.tag].pop()
+        return box
 
     def _finish(self, box: _Box) -> None:
         if box.tag == "select" and not box.hidden:
@@ -186,16 +214,16 @@ class PageReader(HTMLParser):
         if box.block is not box or box.hidden:
             return
         box.end_line()
-        select = next((b for b in reversed(self.open) if b.tag == "select"), None)
-        if box.tag == "option" and select is not None:
-            select.options.append((box, box.given.get("label") or " ".join(line for line in box.lines if line)))
+        select = self._innermost("select")
+        if box.tag == "option" and select:
+            self.open[select].options.append((box, box.given.get("label") or " ".join(line for line in box.lines if line)))
             return
         parent = self.open[-1].block
         if box.tag in ("td", "th", "tr", "thead", "tbody", "tfoot"):
-            table = next((b for b in reversed(self.open) if b.tag == "table"), None)
-            if table is not None:
+            if self._innermost("table"):
+                table = self.open[self._innermost("table")]
                 if box.tag in ("td", "th"):
-                    row = next((b for b in reversed(self.open) if b.tag in ("tr", "table")))
+                    row = self.open[self._innermost("tr", "table")]
                     row.rows = row.rows or [[]]
                     row.rows[0 if row.tag == "tr" else -1].append([line for line in box.lines if line])
                     return
@@ -206,19 +234,25 @@ class PageReader(HTMLParser):
         if box.tag == "table":
             lines = lines + _table_lines(box.rows)
         elif box.tag == "li":
-            parent.items += 1
+            given = box.given.get("value") or ""
+            parent.items = int(given) if _NUMBER.fullmatch(given) else parent.items + 1
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
             body = [line for line in lines if line is not _GAP] or [""]
-            lines = [mark + body[0], *(" " * len(mark) + line for line in body[1:])]
+            lines = [mark + body[0], *(line and " " * len(mark) + line for line in body[1:])]
         elif box.tag == "dd":
             lines = [line and "  " + line for line in lines]
         apart = [_GAP] if box.tag in SPACED else []
-        parent.lines += [*apart, *lines, *apart]
+        if len(parent.lines) < len(lines):  # move the shorter list, as elements may lie thousands deep
+            lines[:0] = parent.lines + apart
+            parent.lines = lines
+            parent.lines += apart
+        else:
+            parent.lines += [*apart, *lines, *apart]
 
     def text(self) -> str:
         self.close()
         while len(self.open) > 1:
-            self._finish(self.open.pop())
+            self._finish(self._pop())
         page = self.open[0]
         page.end_line()
         result: list[str] = []
