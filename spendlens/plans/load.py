@@ -17,6 +17,8 @@ a failed one ends with the same store as one uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,13 @@ from spendlens.sources import pages
 from spendlens.sources.tables import read_expenses, read_members, read_raw_pages, table_path
 
 
-def _pages_digest(raw_pages: DataFrame) -> Column:
-    """Aggregate that depends on every landed page and not on their order."""
-    total = F.sum(F.xxhash64(*raw_pages.columns).cast("decimal(20,0)"))
+#: Columns that tell landed pages apart without their texts.
+PAGE_IDENTITY = ("run_id", "member_id", "page", "status", "fetched_at")
+
+
+def _pages_digest() -> Column:
+    """Aggregate that depends on every landed page and not on their order. It reads no page text."""
+    total = F.sum(F.xxhash64(*PAGE_IDENTITY).cast("decimal(20,0)"))
     return F.concat_ws("-", F.count("*"), F.sha1(F.coalesce(total, F.lit(0)).cast("string")))
 
 
@@ -43,7 +49,7 @@ def load_id_for(raw_pages: DataFrame) -> str:
     The same pages give the same id, so a replay adds nothing; pages that land later
     for a run already loaded give a new id, so they are loaded too.
     """
-    return f"pages-{raw_pages.agg(_pages_digest(raw_pages)).first()[0]}"
+    return f"pages-{raw_pages.agg(_pages_digest()).first()[0]}"
 
 
 def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_days: int | None = 0) -> DataFrame:
@@ -52,10 +58,14 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_
     ``lookback_days`` lets documents through that are dated up to so many days before their
     member's mark, because they were published late; ``None`` drops the date test.
     """
+    return load_decoded(store, store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages)), load_id, lookback_days)
+
+
+def load_decoded(store: Store, decoded: DataFrame, load_id: str, lookback_days: int | None = 0) -> DataFrame:
+    """:func:`collect_and_load` for pages that were decoded (:func:`pages_with_stops`) and written before."""
     members_before = store.members()
     marks = store.marks()
 
-    decoded = store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages))
     records = pages.records_of(decoded)
     roster = pages.roster_fields(records, keep_record=True)
     expenses_in = pages.expense_fields(records, keep_record=True)
@@ -77,12 +87,13 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_
 def sequential_run_load(store: Store, raw_pages: DataFrame) -> DataFrame:
     """Apply the landed runs one by one in ascending run id; marks move between runs.
 
-    The loop is over run ids (a handful of values); each iteration is a complete
-    distributed load that reads the store as the previous run left it.
+    All pages are decoded once and written by run. The loop is over run ids (a handful of values); each iteration is a complete
+    distributed load that reads its run's folder and the store as the previous run left it.
     """
-    runs = raw_pages.groupBy("run_id").agg(_pages_digest(raw_pages).alias("digest")).orderBy("run_id").collect()
+    runs = raw_pages.groupBy("run_id").agg(_pages_digest().alias("digest")).orderBy("run_id").collect()
+    decoded = store.write_derived("pages", f"runs-{uuid.uuid4().hex[:12]}", pages.pages_with_stops(raw_pages), ["run_id"])
     for run in runs:
-        collect_and_load(store, raw_pages.filter(F.col("run_id") == run.run_id), f"run-{run.run_id}-{run.digest}")
+        load_decoded(store, decoded.filter(F.col("run_id") == run.run_id), f"run-{run.run_id}-{run.digest}")
     return store.expenses()
 
 

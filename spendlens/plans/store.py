@@ -22,8 +22,9 @@ added to the expenses, and the latest committed snapshot replaces the members.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
@@ -136,12 +137,13 @@ class Store:
         """Write a table of a load once, committed (landed pages), and read it back."""
         return self.log.write_table_once(kind, "load", load_id, df)
 
-    def write_derived(self, kind: str, load_id: str, df: DataFrame) -> DataFrame:
+    def write_derived(self, kind: str, load_id: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table derived from a load's input (decoded pages, rejects, report) and read it back.
 
         Derived tables are recomputed and rewritten whole when a load is repeated, so they
         need no commit marker: a half-written one is simply replaced.
         """
         path = self.path(kind, "load", load_id)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        # With the schema given, the types of partition columns are not guessed from folder names.
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -1,7 +1,8 @@
 """Alerts for new documents far above the usual amount, raised while pages land.
 
 Every readable page counts by itself. Alerts are made distinct in streaming state, which holds only
-alerts, and written by the file sink, whose log makes a restart neither repeat nor miss one.
+alerts. Each micro-batch compares its few alerts with the store and commits the new ones as one table, so a restart neither
+repeats nor misses one.
 """
 
 from __future__ import annotations
@@ -9,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.drilldown import flag_outliers, outlier_baseline
+from spendlens.plans.commits import CommitLog
 from spendlens.schemas import EXPENSE_COLUMNS, EXPENSES
+from spendlens.streaming.feed import issue_new, issued
 from spendlens.streaming.source import landed_documents, read_pages_stream
 
 
-def outlier_alerts(landed: DataFrame, stored: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Distinct documents of ``landed`` pages that are not stored and lie above the baseline's limit."""
-    above = flag_outliers(landed_documents(landed), None, baseline=baseline).where("is_outlier").select(*EXPENSE_COLUMNS)
-    return above.join(stored.select("doc_id"), "doc_id", "left_anti").select(*EXPENSE_COLUMNS).dropDuplicates()
+def outlier_documents(landed: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Distinct documents of ``landed`` pages above the baseline's limit."""
+    above = flag_outliers(landed_documents(landed), None, baseline=baseline).where("is_outlier")
+    return above.select(*EXPENSE_COLUMNS).dropDuplicates()
 
 
 def run_outlier_alerts(
@@ -28,13 +31,13 @@ def run_outlier_alerts(
     """
     baseline = outlier_baseline(ledger)
     fixed = spark.createDataFrame(baseline.collect(), baseline.schema)  # one row
+    log = CommitLog(spark, out_dir)
     query = (
-        outlier_alerts(read_pages_stream(spark, source), stored, fixed)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
+        outlier_documents(read_pages_stream(spark, source), fixed)
+        .writeStream.foreachBatch(issue_new(log, "alerts", stored))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(EXPENSES).parquet(out_dir)
+    return issued(log, "alerts", spark.createDataFrame([], EXPENSES))

@@ -7,6 +7,8 @@ committed table: a batch that is run again after a failure neither repeats nor m
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,28 @@ from spendlens.schemas import EXPENSE_COLUMNS, EXPENSES
 from spendlens.streaming.source import landed_documents, read_pages_stream
 
 
+def issue_new(
+    log: CommitLog, kind: str, stored: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda new: new
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that commits the rows whose ``doc_id`` is not stored, once for each batch."""
+
+    def issue(batch: DataFrame, batch_id: int) -> None:
+        if log.is_committed(kind, str(batch_id)):
+            return
+        # Written first, as the comparison with the store reads the batch twice.
+        seen = log.path("seen", "batch", str(batch_id))
+        batch.write.mode("overwrite").parquet(seen)
+        log.write_once(kind, "batch", str(batch_id), finish(insert_absent(log.spark.read.schema(EXPENSES).parquet(seen), stored)))
+
+    return issue
+
+
+def issued(log: CommitLog, kind: str, nothing: DataFrame) -> DataFrame:
+    """All rows committed by :func:`issue_new`, or ``nothing``."""
+    batches = [log.path(kind, "batch", ident) for ident in log.ids(kind)]
+    return log.spark.read.schema(nothing.schema).parquet(*batches) if batches else nothing
+
+
 def run_document_feed(
     spark: SparkSession, source: str, stored: DataFrame, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -27,27 +51,18 @@ def run_document_feed(
     log = CommitLog(spark, out_dir)
     marks = log.write_table_once("marks", "at", "start", high_water_marks(stored))
 
-    def issue(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed("documents", str(batch_id)):
-            return
-        seen = log.path("seen", "batch", str(batch_id))
-        batch.write.mode("overwrite").parquet(seen)
-        new = insert_absent(spark.read.schema(EXPENSES).parquet(seen), stored)
+    def with_late(new: DataFrame) -> DataFrame:
         late = F.coalesce(F.col("doc_date") <= F.col("mark"), F.lit(False))
-        flagged = new.join(marks, "member_id", "left").select(*EXPENSE_COLUMNS, late.alias("late"))
-        log.write_once("documents", "batch", str(batch_id), flagged)
+        return new.join(marks, "member_id", "left").select(*EXPENSE_COLUMNS, late.alias("late"))
 
     query = (
         landed_documents(read_pages_stream(spark, source, max_files_per_trigger))
         .select(*EXPENSE_COLUMNS)
         .dropDuplicates(["doc_id"])
-        .writeStream.foreachBatch(issue)
+        .writeStream.foreachBatch(issue_new(log, "documents", stored, with_late))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    batches = [log.path("documents", "batch", ident) for ident in log.ids("documents")]
-    if not batches:
-        return spark.createDataFrame([], EXPENSES).withColumn("late", F.lit(False))
-    return spark.read.parquet(*batches)
+    return issued(log, "documents", spark.createDataFrame([], EXPENSES).withColumn("late", F.lit(False)))
