@@ -34,6 +34,9 @@ MASK = "[secret]"
 
 _SPANS = "array<struct<start:int,kind:int,stop:int>>"
 _CODES = 128
+_PRINTABLE = 95
+#: Share of characters that both models leave to chance.
+CHANCE = 0.01
 
 
 def _nothing() -> Column:
@@ -90,23 +93,33 @@ def train_models(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of random against ordinary for every pair of neighbouring characters.
 
     ``strings(string, random)`` holds labelled examples. Entry ``128 * a + b`` is for character
-    code ``a`` followed by ``b``. Pairs that one side never shows keep a small probability.
+    code ``a`` followed by ``b``. Both models are mixed with chance: one character in ``1 / CHANCE`` is any printable one. That share is
+    the same for samples of every size, so a token scores alike in small and large corpora.
     """
     ascii_only = strings.where(F.col("string").rlike(r"^[\x20-\x7e]{2,}$"))
     place = F.explode(F.sequence(F.lit(1), F.length("string") - 1))
     pairs = ascii_only.select("random", F.col("string"), place.alias("at")).select("random", F.expr("substring(string, at, 2)").alias("pair"))
     counts = pairs.groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary"))
     seen = {row.pair: (row.random, row.ordinary) for row in counts.collect()}  # at most 95 * 95 rows
-    totals = [[1.0] * _CODES for _ in range(2)]
+    totals, followers = ([[0] * _CODES for _ in range(2)] for _ in range(2))
     for pair, both in seen.items():
         for side in range(2):
             totals[side][ord(pair[0])] += both[side]
+            followers[side][ord(pair[1])] += both[side]
+    everything = [sum(side) for side in totals]
+
+    def share(side: int, a: int, b: int, count: int) -> float:
+        if totals[side][a]:
+            return count / totals[side][a]
+        # A character that this side never shows is followed by what follows any other.
+        return followers[side][b] / everything[side] if everything[side] else 1 / _PRINTABLE
+
     table = [0.0] * (_CODES * _CODES)
     for a in range(_CODES):
         for b in range(_CODES):
             both = seen.get(chr(a) + chr(b), (0, 0))
-            chance = [(both[side] + 1 / 64) / totals[side][a] for side in range(2)]
-            table[_CODES * a + b] = round(math.log(chance[0] / chance[1]), 4)
+            likely = [(1 - CHANCE) * share(side, a, b, both[side]) + CHANCE / _PRINTABLE for side in range(2)]
+            table[_CODES * a + b] = round(math.log(likely[0] / likely[1]), 4)
     return table
 
 
@@ -122,7 +135,7 @@ def _score(token: Column, ratios: list[float]) -> Column:
     )
 
 
-def secret_spans(text: Column | str, ratios: list[float] | None = None, least_score: float = 3.0) -> Column:
+def secret_spans(text: Column | str, ratios: list[float] | None = None, least_score: float = 2.4) -> Column:
     """Array of ``(start, kind, stop)`` for all secrets of a text, sorted; ``kind`` is an index into ``KINDS``.
 
     Matches of one pattern never overlap; those of different patterns may. With ``ratios``
