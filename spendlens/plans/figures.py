@@ -27,7 +27,7 @@ def revise_figures(store: Store, raw_pages: DataFrame, load_id: str) -> DataFram
     The new version is the old one plus the signed rows of every document that was appended or amended, or whose member
     changed. Each version is one committed table, so a run that is repeated after a failure counts no change twice.
     """
-    members, expenses = store.members(), store.expenses()
+    members, expenses = store.members(before=load_id), store.expenses(before=load_id)
     before = store.write_table("figures", f"{load_id}-before", figures.name_counts(build_ledger(expenses, members)))
     collect_and_load(store, raw_pages, load_id)
 

@@ -65,16 +65,20 @@ class Store:
     def _write_once(self, kind: str, key: str, ident: str, df: DataFrame) -> bool:
         return self.log.write_once(kind, key, ident, df)
 
-    def members(self) -> DataFrame:
-        """The latest committed members snapshot, or the base table."""
-        snaps = self.commits("members")
+    def _commits_before(self, kind: str, load_id: str | None) -> list[str]:
+        idents = self.commits(kind)
+        return idents[: idents.index(load_id)] if load_id in idents else idents
+
+    def members(self, before: str | None = None) -> DataFrame:
+        """The latest committed members snapshot, or the base table; with ``before``, as they were before that load."""
+        snaps = self._commits_before("members", before)
         if not snaps:
             return self.base_members
         return self.spark.read.schema(schemas.MEMBERS).parquet(self.path("members", "snapshot", snaps[-1]))
 
-    def expenses(self) -> DataFrame:
-        """Base expenses plus every committed batch."""
-        batches = [self.path("expenses", "batch", b) for b in self.commits("expenses")]
+    def expenses(self, before: str | None = None) -> DataFrame:
+        """Base expenses plus every committed batch; with ``before``, as they were before that load."""
+        batches = [self.path("expenses", "batch", b) for b in self._commits_before("expenses", before)]
         if not batches:
             return self.base_expenses
         appended = self.spark.read.schema(schemas.EXPENSES).parquet(*batches)

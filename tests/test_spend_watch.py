@@ -69,10 +69,11 @@ def test_revised_figures_equal_a_full_rebuild(spark, odd):
     rows = got.collect()
     assert all(row.revised == (tuple(row)[3:6] != tuple(row)[6:9]) for row in rows)
     assert 0 < sum(row.revised for row in rows) < len(rows)
-    again = publishing.revise_published_figures(spark, odd, f"{work}/a")
-    assert sorted(map(tuple, again.where("n_docs_after > 0").select(*again.columns[:3], *again.columns[6:9]).collect()), key=repr) == sorted(
-        map(tuple, got.where("n_docs_after > 0").select(*again.columns[:3], *again.columns[6:9]).collect()), key=repr
-    )
+    # The same run again, once after it was complete and once after it had stopped between the load and the figures.
+    load.collect_and_load(load.open_store(spark, odd, f"{work}/c"), raw, load.load_id_for(raw))
+    for root in ("a", "c"):
+        again = publishing.revise_published_figures(spark, odd, f"{work}/{root}").collect()
+        assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
 def best_cuts(values, least=6):
