@@ -1,10 +1,10 @@
 """The visible text of a web page, laid out as a browser would place it.
 
 Pages are read tag by tag into a stack of open elements. Tags that the page leaves out are implied: a new list item
-closes the one before, a block closes an open paragraph. Hidden elements and their content
-are skipped. Blocks start on their own lines, paragraphs and headings stand apart by a
-blank line, list items get a bullet or number, and the cells of a table are aligned in columns. A drop-down list shows
-its chosen option, closed details show their summary. Rules of style sheets and cells that span columns or rows are not followed.
+closes the one before, a block closes an open paragraph. Elements that an attribute or a style sheet above them hides
+are skipped with their content. Blocks start on their own lines, paragraphs and headings stand apart by a
+blank line, list items get a bullet or number, and the cells of a table are aligned in columns, with room for cells that
+span several columns or rows. A drop-down list shows its chosen option, closed details show their summary.
 
 The places of the open elements are kept by tag, so no tag has to search the stack.
 """
@@ -15,10 +15,12 @@ import re
 import textwrap
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
+from spendlens.llm.page_styles import StyleSheet
 from spendlens.llm.texts import text_function
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,10 +55,19 @@ CLOSES = {
 BUTTONS = {"submit", "reset", "button"}
 #: Longer lines of a cell are wrapped, unless nothing stands to their right.
 WIDEST_COLUMN = 40
+#: Places of a table that one cell may span; this keeps the text in proportion to the page.
+MOST_PLACES = 100
 _GAP = None  # asks for a blank line
 _NUMBER = re.compile(r"-?[0-9]{1,9}")
 
 
+class _Cell(NamedTuple):
+    lines: list[str]
+    across: int = 1
+    down: int = 1
+    column: int = 0
+
+
 class _Box:
     """An open element; blocks collect finished lines and the line being written."""
 
@@ -65,7 +76,7 @@ class _Box:
         self.block = self if parent is None or tag in SPACED or tag in PLAIN or tag == "option" else parent.block
         self.lines: list[str | None] = []
         self.line: list[str] = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[_Cell]] = []
         self.options: list[tuple[_Box, str]] = []
         start = self.given.get("start") or ""
         self.items = int(start) - 1 if tag == "ol" and _NUMBER.fullmatch(start) else 0
@@ -89,22 +100,58 @@ def _wrapped(line: str) -> list[str]:
     return textwrap.wrap(line, WIDEST_COLUMN, break_long_words=False, break_on_hyphens=False)
 
 
-def _table_lines(rows: list[list[list[str]]]) -> list[str]:
-    last = max(map(len, rows), default=0) - 1
-    rows = [[cell if i == last else [part for line in cell for part in _wrapped(line)] for i, cell in enumerate(row)] for row in rows]
-    widths = [0] * (last + 1)
+def _cell(box: _Box) -> _Cell:
+    """The content of a closed cell and the places it spans; a row span of 0 reaches to the end of the table."""
+    across, down = (int(text) if _NUMBER.fullmatch(text := box.given.get(name) or "") else 1 for name in ("colspan", "rowspan"))
+    across = min(max(across, 1), MOST_PLACES)
+    most = MOST_PLACES // across
+    return _Cell([line for line in box.lines if line], across, min(down, most) if down > 0 else most if down == 0 else 1)
+
+
+def _placed(rows: list[list[_Cell]]) -> list[list[_Cell]]:
+    """Rows with the column of every cell, and empty cells where one from above reaches down."""
+    taken: list[set[int]] = [set() for _ in rows]
+    result = []
+    for number, row in enumerate(rows):
+        column, placed = 0, []
+        for cell in row:
+            while column in taken[number]:
+                placed.append(_Cell([], column=column))
+                column += 1
+            placed.append(cell._replace(column=column))
+            for below in taken[number + 1 : number + cell.down]:
+                below.update(range(column, column + cell.across))
+            column += cell.across
+        result.append(placed)
+    return result
+
+
+def _table_lines(rows: list[list[_Cell]]) -> list[str]:
+    rows = _placed(rows)
+    columns = max((row[-1].column + row[-1].across for row in rows if row), default=0)
+    widths = [0] * columns
+    spanning = []
     for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = min(WIDEST_COLUMN, max([widths[column], *map(len, cell)]))
+        for i, cell in enumerate(row):
+            if cell.column + cell.across < columns:
+                cell = row[i] = cell._replace(lines=[part for line in cell.lines for part in _wrapped(line)])
+            longest = min(WIDEST_COLUMN, max(map(len, cell.lines), default=0))
+            if cell.across == 1:
+                widths[cell.column] = max(widths[cell.column], longest)
+            else:
+                spanning.append((cell, longest))
+    room = lambda cell: sum(widths[cell.column : cell.column + cell.across]) + 3 * (cell.across - 1)
+    for cell, longest in spanning:
+        widths[cell.column + cell.across - 1] += max(0, longest - room(cell))
     lines = []
     for row in rows:
-        done = [0] * len(row)
-        while any(at < len(cell) for at, cell in zip(done, row)):
+        done, rooms = [0] * len(row), [room(cell) for cell in row]
+        while any(at < len(cell.lines) for at, cell in zip(done, row)):
             padded = []
             for i, cell in enumerate(row):
-                padded.append((cell[done[i]] if done[i] < len(cell) else "").ljust(widths[i]))
+                padded.append((cell.lines[done[i]] if done[i] < len(cell.lines) else "").ljust(rooms[i]))
                 done[i] += 1
-                if len(padded[-1]) > widths[i]:
+                if len(padded[-1]) > rooms[i]:
                     break  # the cells to the right go on below a line that reaches into them
             lines.append(" | ".join(padded).rstrip())
     return lines
@@ -126,6 +173,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [_Box("html", None, False)]
         self.places: dict[str, list[int]] = defaultdict(list)
+        self.styles = StyleSheet()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT and tag != "html":
@@ -158,13 +206,13 @@ class PageReader(HTMLParser):
                     top.block.line.append(f" {given.get('value') or ''} ")
             return
         given = dict(attrs)
-        style = (given.get("style") or "").replace(" ", "").lower()
-        unseen = tag in HIDDEN or "hidden" in given or "display:none" in style or (tag == "dialog" and "open" not in given)
+        style = self.styles.shown_as(tag, given)
+        unseen = tag in HIDDEN or "hidden" in given or style.get("display") == "none" or (tag == "dialog" and "open" not in given)
         unseen |= top.shut and tag != "summary"
         # A chosen option is shown even if it is hidden in the open list.
         box = _Box(tag, top, top.hidden or (unseen and tag != "option"), given)
-        if "visibility:" in style:
-            box.invisible = "visibility:hidden" in style or "visibility:collapse" in style
+        if style.get("visibility", "inherit") not in ("inherit", "unset"):
+            box.invisible = style["visibility"] in ("hidden", "collapse")
         if box.block is box and not box.hidden and tag != "option":
             top.block.end_line()
         self.places[tag].append(len(self.open))
@@ -184,6 +232,8 @@ class PageReader(HTMLParser):
         if data.strip():
             self._end_head()
         top = self.open[-1]
+        if top.tag == "style":
+            top.line.append(data)
         if not (top.hidden or top.invisible or top.shut or top.tag in ("select", "optgroup")):
             top.block.line.append(data)
 
@@ -204,6 +254,8 @@ class PageReader(HTMLParser):
         return box
 
     def _finish(self, box: _Box) -> None:
+        if box.tag == "style":
+            self.styles.read("".join(box.line))
         if box.tag == "select" and not box.hidden:
             shown = _choice(box)
             if len(shown) > 1:
@@ -225,14 +277,14 @@ class PageReader(HTMLParser):
                 if box.tag in ("td", "th"):
                     row = self.open[self._innermost("tr", "table")]
                     row.rows = row.rows or [[]]
-                    row.rows[0 if row.tag == "tr" else -1].append([line for line in box.lines if line])
+                    row.rows[0 if row.tag == "tr" else -1].append(_cell(box))
                     return
                 table.rows += box.rows if box.tag == "tr" else []
                 table.lines += box.lines  # text outside cells
                 return
         lines = box.lines
         if box.tag == "table":
-            lines = lines + _table_lines(box.rows)
+            lines += _table_lines(box.rows)
         elif box.tag == "li":
             given = box.given.get("value") or ""
             parent.items = int(given) if _NUMBER.fullmatch(given) else parent.items + 1
@@ -241,13 +293,15 @@ class PageReader(HTMLParser):
             lines = [mark + body[0], *(line and " " * len(mark) + line for line in body[1:])]
         elif box.tag == "dd":
             lines = [line and "  " + line for line in lines]
-        apart = [_GAP] if box.tag in SPACED else []
-        if len(parent.lines) < len(lines):  # move the shorter list, as elements may lie thousands deep
-            lines[:0] = parent.lines + apart
+        # One gap is enough on either side, and the shorter list is moved, as elements may lie thousands deep.
+        before = [_GAP] if box.tag in SPACED and not (lines and lines[0] is _GAP) else []
+        after = [_GAP] if box.tag in SPACED and lines and lines[-1] is not _GAP else []
+        if len(parent.lines) < len(lines):
+            lines[:0] = parent.lines + before
             parent.lines = lines
-            parent.lines += apart
+            parent.lines += after
         else:
-            parent.lines += [*apart, *lines, *apart]
+            parent.lines += [*before, *lines, *after]
 
     def text(self) -> str:
         self.close()
