@@ -3,12 +3,13 @@
 Each micro-batch is landed in the store as a committed table of its own (a re-executed
 micro-batch is skipped). Once the stream has caught up, the landed runs are applied in
 ascending run id, each as one batch load of that run alone against the store the earlier
-runs left (see :func:`spendlens.plans.load.collect_and_load`), so marks move between runs
+runs left (see :func:`spendlens.plans.load.load_decoded`), so marks move between runs
 exactly as in a sequential load.
 
 A load's id names its run and all pages landed for it and the runs before it. When a page lands
 after its run was applied, the ids of that run and of the later ones change: their old
-loads are withdrawn and the runs are applied anew, with the late page in its place. The final store therefore
+loads are withdrawn and the runs are applied anew, with the late page in its place. Page texts are read again
+only for the run that got the page: every run's decoded pages are kept under the pages landed for it. The final store
 depends neither on landing order nor on how the pages are split into batches. A restart
 resumes the stream from its checkpoint and skips every load already committed.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import ingest
-from spendlens.plans.load import collect_and_load
+from spendlens.plans.load import load_decoded
 from spendlens.plans.store import Store
 from spendlens.sources import pages
 from spendlens.streaming.source import read_pages_stream
@@ -31,13 +32,13 @@ from spendlens.streaming.source import read_pages_stream
 class RunByRunLoader:
     """Applies landed runs of pages to a store.
 
-    ``apply`` loads one run's pages; by default the full collection run
+    ``apply`` loads one run from the landed batches that hold it; by default the full collection run
     (members and expenses), or only the roster with ``members_only``.
     """
 
     def __init__(self, store: Store, members_only: bool = False):
         self.store = store
-        self.apply: Callable[[DataFrame, str], None] = self._apply_roster if members_only else self._apply_full
+        self.apply: Callable[[int, list[str], str], None] = self._apply_roster if members_only else self._apply_full
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Write the micro-batch once, then record which runs it holds (a few rows)."""
@@ -76,14 +77,19 @@ class RunByRunLoader:
             self.store.withdraw(load_id)
         new = {load_id: run for load_id, run in wanted.items() if not self.store.is_committed("members", load_id)}
         for load_id, run in new.items():
-            self.apply(self.run_pages(landed[run], run), load_id)
+            self.apply(run, landed[run], load_id)
         return list(new.values())
 
-    def _apply_full(self, run_pages: DataFrame, load_id: str) -> None:
-        collect_and_load(self.store, run_pages, load_id)
+    def _decoded(self, run: int, batches: list[str]) -> DataFrame:
+        """The decoded pages of one run, written once for the same landed batches."""
+        ident = f"run-{run}-{hashlib.sha1(','.join(batches).encode()).hexdigest()}"
+        return self.store.write_table("decoded", ident, pages.pages_with_stops(self.run_pages(batches, run)))
 
-    def _apply_roster(self, run_pages: DataFrame, load_id: str) -> None:
-        roster = pages.roster_records(run_pages.filter(F.col("member_id").isNull()))
+    def _apply_full(self, run: int, batches: list[str], load_id: str) -> None:
+        load_decoded(self.store, self._decoded(run, batches), load_id)
+
+    def _apply_roster(self, run: int, batches: list[str], load_id: str) -> None:
+        roster = pages.roster_records(self.run_pages(batches, run).filter(F.col("member_id").isNull()))
         updates = ingest.latest_member_records(ingest.normalize_members(roster), keep_order=True)
         # Runs can overlap in time: the record fetched last wins, whichever run brought it.
         seen = self.store.commits("seen_members")

@@ -1,7 +1,10 @@
 """The streaming loaders end with the batch results, also across a restart."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from spendlens import schemas
 from spendlens.operators.ledger import build_ledger
 from spendlens.plans import ingestion, load, streams
 from spendlens.plans.workspace import new_workspace
@@ -66,6 +69,21 @@ def test_late_pages_and_any_landing_order_give_the_sequential_store(spark, sf001
     assert loader.RunByRunLoader(load.open_store(spark, sf001, f"{work}/store")).apply_landed(final=True) == []
 
 
+def test_a_late_page_is_the_only_reason_to_decode_a_run_again(spark, sf001):
+    """The pages are made up for the test. The late one takes a code that a later run had brought first."""
+    work = new_workspace(spark, "decode-test")
+    at = dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc)
+    body = '{"dados": [{"codDocumento": "made-up-%s", "dataDocumento": "2999-01-0%d", "valorDocumento": %d}]}'
+    passes = [[(run, 1, 1, 200, body % (run, run, run), None, at) for run in (1, 2, 3)], [(1, 2, 1, 200, body % (3, 1, 9), None, at)]]
+    for turn, rows in enumerate(passes):
+        spark.createDataFrame(rows, schemas.RAW_PAGES).coalesce(1).write.parquet(f"{work}/landing/{turn}")
+        store = load.open_store(spark, sf001, f"{work}/store")
+        loader.run_stream(spark, f"{work}/landing/*", store, f"{work}/checkpoint")
+    got = {row.doc_id: (row.member_id, int(row.amount)) for row in store.expenses().where("doc_id like 'made-up-%'").collect()}
+    assert got == {"made-up-1": (1, 1), "made-up-2": (1, 2), "made-up-3": (2, 9)}
+    assert sorted(ident.split("-")[1] for ident in store.commits("decoded")) == ["1", "1", "2", "3"]
+
+
 def test_alerts_survive_restarts_and_repeated_pages(spark, sf001):
     raw = read_raw_pages(spark, table_path(sf001, "raw_pages"))
     work = new_workspace(spark, "alert-test")
