@@ -45,7 +45,10 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 @dataclass(frozen=True)
 class FetchOptions:
     """Paging, pacing and retry settings: 100 records a page, a 1 s pause after each
-    response, up to 5 retries with exponential backoff on throttling and server errors."""
+    response, up to 5 retries with exponential backoff on throttling and server errors.
+
+    A roster request may take longer than one for a member's expenses.
+    """
 
     page_size: int = 100
     pause_seconds: float = 1.0
@@ -53,6 +56,7 @@ class FetchOptions:
     backoff_seconds: float = 5.0
     retry_statuses: tuple[int, ...] = (429, 500, 502, 503, 504)
     timeout_seconds: float = 30.0
+    roster_timeout_seconds: float = 60.0
     headers: dict = field(default_factory=lambda: {"Accept": "application/json"})
 
 
@@ -91,12 +95,14 @@ def is_terminal(status: int | None, body: str | None) -> bool:
     return not isinstance(dados, list) or not dados
 
 
-def _get_with_retries(transport: Transport, url: str, params: dict, options: FetchOptions) -> tuple[int | None, str | None, str | None]:
+def _get_with_retries(
+    transport: Transport, url: str, params: dict, timeout: float, options: FetchOptions
+) -> tuple[int | None, str | None, str | None]:
     """(status, body, error) after up to ``options.retries`` retries with exponential backoff."""
     status, body, error = None, None, None
     for attempt in range(options.retries + 1):
         try:
-            status, body = transport(url, params, options.timeout_seconds)
+            status, body = transport(url, params, timeout)
             error = None if status == 200 else f"HTTP {status}"
         except Exception as exc:  # transport failures become rows, never task failures
             status, body, error = None, None, f"{type(exc).__name__}: {exc}"
@@ -111,9 +117,10 @@ def read_key(
     transport: Transport, run_id: int, member_id: int | None, url: str, params: dict, options: FetchOptions, page: int = 1
 ) -> Iterator[dict]:
     """Rows for one key's pages from ``page`` on, up to and including its first terminal page."""
+    timeout = options.roster_timeout_seconds if member_id is None else options.timeout_seconds
     while True:
         query = {**params, "itens": options.page_size, "pagina": page}
-        status, body, error = _get_with_retries(transport, url, query, options)
+        status, body, error = _get_with_retries(transport, url, query, timeout, options)
         yield {
             "run_id": run_id, "member_id": member_id, "page": page, "status": status, "body": body,
             "error": error, "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),

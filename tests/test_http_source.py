@@ -49,6 +49,19 @@ def test_roster_and_expense_reads(spark):
     assert report == {1: "no_records", 2: "no_records", 3: "http_null"}
 
 
+def test_roster_requests_wait_longer():
+    waits = []
+
+    def answer(url, params, timeout):
+        waits.append(timeout)
+        return 200, '{"dados": []}'
+
+    options = http.FetchOptions(pause_seconds=0.0, timeout_seconds=3.0, roster_timeout_seconds=8.0)
+    for member in (None, 5):
+        assert len(list(http.read_key(answer, 1, member, "made-up", {}, options))) == 1
+    assert waits == [8.0, 3.0]
+
+
 def test_is_terminal():
     assert http.is_terminal(404, '{"dados":[1]}')
     assert http.is_terminal(200, "  ")
