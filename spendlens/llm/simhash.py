@@ -91,7 +91,9 @@ def links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     if not 0 <= radius <= 2:
         raise ValueError("max_bits must be from 0 to 4")
     cells = fingerprints.select("fingerprint", F.explode(_cells(F.col("fingerprint"), radius)).alias("cell"))
-    a, b = cells.alias("a"), cells.alias("b")
+    # Spark judges the cells by the size of the fingerprints, which are many times fewer. Without the
+    # hint it may broadcast them all, through the driver's memory.
+    a, b = cells.alias("a").hint("merge"), cells.alias("b")
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
     return (
         a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)

@@ -61,6 +61,14 @@ def test_links_equal_all_pairs_for_every_distance(spark):
         assert {tuple(r) for r in simhash.links(prints, bits).collect()} == expected
 
 
+def test_links_are_joined_without_a_broadcast(spark, tmp_path, capsys):
+    """A small file of fingerprints has many times more cells, too many for one process."""
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    simhash.links(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_overlap_finds_every_run(spark):
     item, short = sentence(7, 14), "tiny benchmark item"
     cut = " ".join(item.split()[2:12])
