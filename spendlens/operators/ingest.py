@@ -164,6 +164,23 @@ def appended_without_marks(normalized: DataFrame, stored: DataFrame) -> DataFram
     return new_expenses(normalized, stored)
 
 
+def run_limits(rows: DataFrame, appended: DataFrame) -> DataFrame:
+    """For every run and member of ``rows``, the latest date (``limit``) that the member's earlier runs appended."""
+    earlier = Window.partitionBy("member_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = appended.groupBy("run_id", "member_id").agg(F.max("doc_date").alias("latest"))
+    return (
+        rows.select("run_id", "member_id").distinct()
+        .join(latest, ["run_id", "member_id"], "left")
+        .select("run_id", "member_id", F.max("latest").over(earlier).alias("limit"))
+    )
+
+
+def appended_within(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """First row of each code among those dated after the limit of their run and member (see :func:`run_limits`)."""
+    dated = rows.join(limits, ["run_id", "member_id"]).where("limit is null or doc_date > limit")
+    return first_per_key(dated.select(*rows.columns), "doc_id", RECORD_ORDER)
+
+
 def late_documents(normalized: DataFrame, stored: DataFrame) -> DataFrame:
     """Codes never stored because every incoming row of theirs fell on or before the mark.
 

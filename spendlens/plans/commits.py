@@ -10,6 +10,7 @@ One writer per root is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +57,19 @@ class CommitLog:
     def is_committed(self, kind: str, ident: str) -> bool:
         return ident in self.ids(kind)
 
-    def commit(self, kind: str, ident: str) -> None:
-        marker = self.spark.createDataFrame([(kind, ident, dt.datetime.now(dt.timezone.utc))], MARKER)
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/kind={kind}/id={ident}")
+    def commit(self, kind: str, *idents: str) -> None:
+        """Commit ids that were not committed before, all at once."""
+        now = dt.datetime.now(dt.timezone.utc)
+        marker = self.spark.createDataFrame([(kind, ident, now) for ident in idents], MARKER)
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/kind={kind}/id={idents[-1]}")
         if self._known is not None:
-            self._known.setdefault(kind, []).append(ident)
+            self._known.setdefault(kind, []).extend(idents)
 
-    def write_once(self, kind: str, key: str, ident: str, df: DataFrame) -> bool:
+    def write_once(self, kind: str, key: str, ident: str, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Write ``df`` to its own folder and commit it; False when it was committed before."""
         if self.is_committed(kind, ident):
             return False
-        df.write.mode("overwrite").parquet(self.path(kind, key, ident))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(kind, key, ident))
         self.commit(kind, ident)
         return True
 
@@ -74,3 +77,8 @@ class CommitLog:
         """:meth:`write_once`, then read the committed table back."""
         self.write_once(kind, key, ident, df)
         return self.spark.read.parquet(self.path(kind, key, ident))
+
+    def write_tables(self, kind: str, key: str, idents: Sequence[str], df: DataFrame) -> None:
+        """Write one table for each of ``idents``, new ids that column ``key`` of ``df`` holds, and commit them together."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(f"{self.root}/{kind}")
+        self.commit(kind, *idents)

@@ -17,8 +17,6 @@ a failed one ends with the same store as one uninterrupted run.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,17 +59,21 @@ def collect_and_load(store: Store, raw_pages: DataFrame, load_id: str, lookback_
     return load_decoded(store, store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages)), load_id, lookback_days)
 
 
-def load_decoded(store: Store, decoded: DataFrame, load_id: str, lookback_days: int | None = 0) -> DataFrame:
-    """:func:`collect_and_load` for pages that were decoded (:func:`pages_with_stops`) and written before."""
-    members_before = store.members()
-    marks = store.marks()
-
+def _checked_records(store: Store, decoded: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame]:
+    """Roster and expense records of decoded pages, once the load's rejects and report are written."""
     records = pages.records_of(decoded)
     roster = pages.roster_fields(records, keep_record=True)
     expenses_in = pages.expense_fields(records, keep_record=True)
-
     store.write_derived("rejects", load_id, loadstats.rejected_records(roster, expenses_in))
     store.write_derived("reports", load_id, loadstats.report_from_pages(decoded))
+    return roster, expenses_in
+
+
+def load_decoded(store: Store, decoded: DataFrame, load_id: str, lookback_days: int | None = 0) -> DataFrame:
+    """:func:`collect_and_load` for pages that were decoded (:func:`pages_with_stops`) and written before."""
+    members_before = store.members()
+    marks = store.marks()
+    roster, expenses_in = _checked_records(store, decoded, load_id)
 
     # First-wins candidates are written once: both joins of the store lookup read this copy.
     kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks, lookback_days)
@@ -84,19 +86,52 @@ def load_decoded(store: Store, decoded: DataFrame, load_id: str, lookback_days:
     return store.expenses()
 
 
-def sequential_run_load(store: Store, raw_pages: DataFrame) -> DataFrame:
-    """Apply the landed runs one by one in ascending run id; marks move between runs.
+def _appended_by_run(store: Store, rows: DataFrame, load_id: str) -> DataFrame:
+    """The rows of ``rows`` (new codes, dated after the stored marks) that loading their runs in turn appends.
+
+    What a run appends depends on the marks that earlier runs left, and these on what they appended. The marks are first
+    taken as if every row had been appended, then from the rows appended under these marks, until they stay the same. Each
+    round settles at least one more run for good, so the end is what loading run after run gives. A further round is only
+    needed where a member's latest document was not appended, as another row had its code first.
+    """
+    appended, before, turn = rows, None, 0
+    while True:
+        limits = store.write_derived("limits", f"{load_id}-{turn}", ingest.run_limits(rows, appended))
+        state = limits.agg(F.count("*"), F.sum(F.xxhash64("run_id", "member_id", "limit").cast("decimal(38,0)"))).first()
+        if state == before:
+            return appended
+        appended = store.write_derived("appended", f"{load_id}-{turn}", ingest.appended_within(rows, limits))
+        before, turn = state, turn + 1
 
-    All pages are decoded once and written by run. The loop is over run ids (a handful of values); each iteration is a complete
-    distributed load that reads its run's folder and the store as the previous run left it.
+
+def load_runs(store: Store, decoded: DataFrame, load_id: str) -> DataFrame:
+    """Load the decoded pages of any number of runs as if each run were loaded after the one before it.
+
+    All runs are worked on together, so the number of Spark jobs does not grow with theirs. Every run's new expenses get a
+    folder of their own in the batch, and what each run changes in the members is written by run.
     """
-    runs = raw_pages.groupBy("run_id").agg(_pages_digest().alias("digest")).orderBy("run_id").collect()
-    decoded = store.write_derived("pages", f"runs-{uuid.uuid4().hex[:12]}", pages.pages_with_stops(raw_pages), ["run_id"])
-    for run in runs:
-        load_decoded(store, decoded.filter(F.col("run_id") == run.run_id), f"run-{run.run_id}-{run.digest}")
+    members_before = store.members()
+    marks = store.marks()
+    roster, expenses_in = _checked_records(store, decoded, load_id)
+
+    kept = ingest.incremental_filter(ingest.normalize_expenses(expenses_in), marks).drop("mark")
+    candidates = store.write_derived("candidates", load_id, kept)
+    new = store.write_derived("new", load_id, ingest.insert_absent(candidates, store.expenses_for(candidates)))
+    appended = _appended_by_run(store, new, load_id)
+    store.append_expenses(appended.repartitionByRange("run_id", "doc_id"), load_id, ["run_id"])
+
+    by_run = ingest.last_per_key(ingest.normalize_members(roster), ["run_id", "member_id"], ingest.ROSTER_ORDER)
+    updates = store.write_derived("member_updates", load_id, by_run)
+    store.write_members(ingest.upsert_members(members_before, ingest.last_per_key(updates, "member_id", ["run_id"])), load_id)
     return store.expenses()
 
 
+def sequential_run_load(store: Store, raw_pages: DataFrame) -> DataFrame:
+    """Apply the landed runs one by one in ascending run id; marks move between runs."""
+    load_id = f"runs-{load_id_for(raw_pages)}"
+    return load_runs(store, store.write_derived("pages", load_id, pages.pages_with_stops(raw_pages)), load_id)
+
+
 def open_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> Store:
     """A store over the stored tables of ``tables_dir``, writing under ``root``."""
     root = root or new_workspace(spark, "store")

@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     members/snapshot=<id>/   a complete members table per refresh
-    expenses/batch=<id>/     the expense rows one load appended
+    expenses/batch=<id>/     the expense rows one load appended; a folder for each run if it loaded runs one by one
     codes/batch=<id>/        bitmap of the document codes in a batch
     pages/load=<id>/         decoded pages of a load (rewritten when a load is repeated)
     rejects/load=<id>/       records set aside by a load, with reasons
@@ -62,8 +62,8 @@ class Store:
     def is_committed(self, kind: str, ident: str) -> bool:
         return self.log.is_committed(kind, ident)
 
-    def _write_once(self, kind: str, key: str, ident: str, df: DataFrame) -> bool:
-        return self.log.write_once(kind, key, ident, df)
+    def _write_once(self, kind: str, key: str, ident: str, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+        return self.log.write_once(kind, key, ident, df, partition_by)
 
     def _commits_before(self, kind: str, load_id: str | None) -> list[str]:
         idents = self.commits(kind)
@@ -81,8 +81,11 @@ class Store:
         batches = [self.path("expenses", "batch", b) for b in self._commits_before("expenses", before)]
         if not batches:
             return self.base_expenses
-        appended = self.spark.read.schema(schemas.EXPENSES).parquet(*batches)
-        return self.base_expenses.unionByName(appended)
+        return self.base_expenses.unionByName(self._read_batches(batches))
+
+    def _read_batches(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of expense batches, whether or not they are divided into folders by run."""
+        return self.spark.read.schema(schemas.EXPENSES).option("recursiveFileLookup", "true").parquet(*paths)
 
     def expenses_for(self, codes: DataFrame) -> DataFrame:
         """Base expenses plus the committed batches that may hold a ``doc_id`` of ``codes``.
@@ -98,16 +101,18 @@ class Store:
         paths = [self.path("expenses", "batch", b) for b in batches if b in holding or b not in indexed]
         if not paths:
             return self.base_expenses
-        return self.base_expenses.unionByName(self.spark.read.schema(schemas.EXPENSES).parquet(*paths))
+        return self.base_expenses.unionByName(self._read_batches(paths))
 
-    def append_expenses(self, rows: DataFrame, batch_id: str) -> bool:
+    def append_expenses(self, rows: DataFrame, batch_id: str, partition_by: Sequence[str] = ()) -> bool:
         """Append one complete batch, then fold it into the marks table and write the bitmap of its codes.
 
+        The columns ``partition_by`` divide the batch into folders.
         Returns False when the batch was committed before.
         """
         marks_before = self.marks()
-        written = self._write_once("expenses", "batch", batch_id, rows.select(*schemas.EXPENSE_COLUMNS))
-        batch = self.spark.read.schema(schemas.EXPENSES).parquet(self.path("expenses", "batch", batch_id))
+        rows = rows.select(*schemas.EXPENSE_COLUMNS, *partition_by)
+        written = self._write_once("expenses", "batch", batch_id, rows, partition_by)
+        batch = self._read_batches([self.path("expenses", "batch", batch_id)])
         merged = (
             marks_before.unionByName(high_water_marks(batch))
             .groupBy("member_id")
