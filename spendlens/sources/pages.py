@@ -87,16 +87,18 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def pages_with_stops(raw_pages: DataFrame) -> DataFrame:
+def pages_with_stops(raw_pages: DataFrame, in_order: bool = False) -> DataFrame:
     """Deduplicated, classified pages with their sequence's stop page and a ``kept`` flag.
 
     The pages are partitioned by sequence once. Deduplication, the parse and the search for the
     first terminal page all work on that partitioning, so each page is read, moved and
     parsed a single time. The partition count is explicit so that adaptive execution keeps the parse, the
     heaviest step, spread out. The body text is not carried on; ``dados`` holds the parsed records.
+    With ``in_order`` a partition holds neighbouring runs, so that writing them by run makes few files.
     """
     n = int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pages = parse_pages(latest_pages(raw_pages.repartition(n, *SEQUENCE)))
+    spread = raw_pages.repartitionByRange if in_order else raw_pages.repartition
+    pages = parse_pages(latest_pages(spread(n, *SEQUENCE)))
     first = F.min(F.when(F.col("terminal"), F.struct("page", "reason"))).over(Window.partitionBy(*SEQUENCE))
     return (
         pages.withColumn("_stop", first)

@@ -1,14 +1,13 @@
 """The collection run over a stream of landed pages, applied run by run.
 
 Each micro-batch is landed in the store as a committed table of its own (a re-executed
-micro-batch is skipped). Once the stream has caught up, the landed runs are applied in
-ascending run id, each as one batch load of that run alone against the store the earlier
-runs left (see :func:`spendlens.plans.load.load_decoded`), so marks move between runs
-exactly as in a sequential load.
-
-A load's id names its run and all pages landed for it and the runs before it. When a page lands
-after its run was applied, the ids of that run and of the later ones change: their old
-loads are withdrawn and the runs are applied anew, with the late page in its place. Page texts are read again
+micro-batch is skipped). Once the stream has caught up, all new runs are applied in one load, whose
+result is that of loading them one after another in ascending run id (see
+:func:`spendlens.plans.load.load_runs`), so marks move between runs exactly as in a sequential load.
+
+A load's id names its last run and all pages landed for it and the runs before it. When a page lands
+after its run was applied, the ids of that run and of the later ones change: the loads that hold them
+are withdrawn and their runs are applied anew, with the late page in its place. Page texts are read again
 only for the run that got the page: every run's decoded pages are kept under the pages landed for it. The final store
 depends neither on landing order nor on how the pages are split into batches. A restart
 resumes the stream from its checkpoint and skips every load already committed.
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import ingest
-from spendlens.plans.load import load_decoded
+from spendlens.plans.load import load_runs
 from spendlens.plans.store import Store
 from spendlens.sources import pages
 from spendlens.streaming.source import read_pages_stream
@@ -32,13 +31,13 @@ from spendlens.streaming.source import read_pages_stream
 class RunByRunLoader:
     """Applies landed runs of pages to a store.
 
-    ``apply`` loads one run from the landed batches that hold it; by default the full collection run
-    (members and expenses), or only the roster with ``members_only``.
+    ``apply`` loads neighbouring runs, given with the landed batches that hold them; by default the full
+    collection run (members and expenses), or only the roster with ``members_only``.
     """
 
     def __init__(self, store: Store, members_only: bool = False):
         self.store = store
-        self.apply: Callable[[int, list[str], str], None] = self._apply_roster if members_only else self._apply_full
+        self.apply: Callable[[dict[int, list[str]], str], None] = self._apply_roster if members_only else self._apply_full
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Write the micro-batch once, then record which runs it holds (a few rows)."""
@@ -57,10 +56,10 @@ class RunByRunLoader:
             runs.setdefault(row.run_id, []).append(row.batch)
         return runs
 
-    def run_pages(self, batches: list[str], run: int) -> DataFrame:
-        """The landed pages of one run, read only from the batches that hold it."""
-        paths = [self.store.path("landing", "load", b) for b in batches]
-        return self.store.spark.read.parquet(*paths).filter(F.col("run_id") == run)
+    def run_pages(self, runs: dict[int, list[str]]) -> DataFrame:
+        """The landed pages from the first to the last of ``runs``, read only from the batches that hold them."""
+        paths = [self.store.path("landing", "load", b) for b in sorted({b for batches in runs.values() for b in batches})]
+        return self.store.spark.read.parquet(*paths).filter(F.col("run_id").between(min(runs), max(runs)))
 
     def apply_landed(self, final: bool = False) -> list[int]:
         """Apply every run that is new or has got late pages, and the runs after it; returns those runs.
@@ -70,26 +69,35 @@ class RunByRunLoader:
         landed = self.runs_landed()
         wanted: dict[str, int] = {}
         seen = hashlib.sha1()
-        for run in list(landed) if final else list(landed)[:-1]:
+        for run in landed:
             seen.update(f"{run}:{','.join(landed[run])};".encode())
             wanted[f"run-{run}-{seen.hexdigest()}"] = run
         for load_id in {*self.store.commits("expenses"), *self.store.commits("members")} - set(wanted):
             self.store.withdraw(load_id)
-        new = {load_id: run for load_id, run in wanted.items() if not self.store.is_committed("members", load_id)}
-        for load_id, run in new.items():
-            self.apply(run, landed[run], load_id)
-        return list(new.values())
-
-    def _decoded(self, run: int, batches: list[str]) -> DataFrame:
-        """The decoded pages of one run, written once for the same landed batches."""
-        ident = f"run-{run}-{hashlib.sha1(','.join(batches).encode()).hexdigest()}"
-        return self.store.write_table("decoded", ident, pages.pages_with_stops(self.run_pages(batches, run)))
-
-    def _apply_full(self, run: int, batches: list[str], load_id: str) -> None:
-        load_decoded(self.store, self._decoded(run, batches), load_id)
-
-    def _apply_roster(self, run: int, batches: list[str], load_id: str) -> None:
-        roster = pages.roster_records(self.run_pages(batches, run).filter(F.col("member_id").isNull()))
+        # A load covers all runs up to its last one that no load before it covers.
+        done = max((wanted[load_id] for load_id in self.store.commits("members")), default=None)
+        ready = list(wanted.items()) if final else list(wanted.items())[:-1]
+        new = {run: load_id for load_id, run in ready if done is None or run > done}
+        if new:
+            self.apply({run: landed[run] for run in new}, new[max(new)])
+        return list(new)
+
+    def _decoded(self, runs: dict[int, list[str]]) -> DataFrame:
+        """The decoded pages of ``runs``; those of a run are written once for the same landed batches."""
+        idents = {run: f"run-{run}-{hashlib.sha1(','.join(batches).encode()).hexdigest()}" for run, batches in runs.items()}
+        known = set(self.store.commits("decoded"))
+        missing = {run: ident for run, ident in idents.items() if ident not in known}
+        if missing:
+            named = self.store.spark.createDataFrame(list(missing.items()), "run_id long, load string")
+            landed = self.run_pages({run: runs[run] for run in missing}).join(F.broadcast(named), "run_id")
+            self.store.log.write_tables("decoded", "load", list(missing.values()), pages.pages_with_stops(landed, in_order=True))
+        return self.store.spark.read.parquet(*[self.store.path("decoded", "load", ident) for ident in idents.values()])
+
+    def _apply_full(self, runs: dict[int, list[str]], load_id: str) -> None:
+        load_runs(self.store, self._decoded(runs), load_id)
+
+    def _apply_roster(self, runs: dict[int, list[str]], load_id: str) -> None:
+        roster = pages.roster_records(self.run_pages(runs).filter(F.col("member_id").isNull()))
         updates = ingest.latest_member_records(ingest.normalize_members(roster), keep_order=True)
         # Runs can overlap in time: the record fetched last wins, whichever run brought it.
         seen = self.store.commits("seen_members")

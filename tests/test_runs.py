@@ -8,6 +8,7 @@ from spendlens import schemas
 from spendlens.plans.load import sequential_run_load
 from spendlens.plans.store import Store
 from spendlens.plans.workspace import new_workspace
+from spendlens.streaming import loader
 
 DAY = dt.date(2024, 1, 1)
 RUNS, MEMBERS = range(1, 25), range(1, 7)
@@ -53,10 +54,12 @@ def test_many_runs_are_one_load_with_the_result_of_loading_each(spark):
     base = spark.createDataFrame(members, schemas.MEMBERS), spark.createDataFrame(expenses, schemas.EXPENSES)
     work = new_workspace(spark, "runs-test")
     raw = spark.createDataFrame(list(landed_pages(runs)), schemas.RAW_PAGES)
-    at_once = Store(spark, f"{work}/at-once", *base)
+    raw.coalesce(1).write.parquet(f"{work}/landing/0")
+    at_once, streamed = (Store(spark, f"{work}/{name}", *base) for name in ("at-once", "streamed"))
     sequential_run_load(at_once, raw)
+    loader.run_stream(spark, f"{work}/landing/*", streamed, f"{work}/checkpoint")
     expected = run_after_run(runs, stored)
-    for store in (at_once,):
+    for store in (at_once, streamed):
         got = {r.doc_id: (r.member_id, (r.doc_date - DAY).days, int(r.amount or 0)) for r in store.expenses().collect()}
         assert got == expected
         names = {r.member_id: r.name for r in store.members().collect()}
