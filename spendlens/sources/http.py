@@ -5,8 +5,8 @@ DataFrame; each partition reads its keys one after another on an executor, so th
 number of partitions caps the number of concurrent requests. Every response becomes
 one row, successful or not, and reading a key stops at its first terminal page (the
 rule :mod:`spendlens.sources.pages` applies when decoding). A key that fails is
-recorded as error rows and never stops the other keys. Rows are yielded page by page,
-so a long sequence never sits in memory.
+recorded as error rows and never stops the other keys. Rows are yielded a few pages at a
+time, so a long sequence never sits in memory.
 
 The HTTP client is a *transport*: a picklable callable ``(url, params, timeout) ->
 (status, body)`` built on the executor by a factory. The default uses the standard
@@ -23,6 +23,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,9 @@ EXPENSES_URL = "https://dadosabertos.camara.leg.br/api/v2/deputados/{member_id}/
 ROSTER_PARAMS = {"ordem": "ASC", "ordenarPor": "nome"}
 EXPENSE_PARAMS = {"ordem": "ASC", "ordenarPor": "dataDocumento"}
 
+#: Pages that a task hands on together.
+PAGES_AT_ONCE = 50
+
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
@@ -135,15 +139,18 @@ def read_key(
 def _reader(run_id: int, options: FetchOptions, factory: Callable[[FetchOptions], Transport]):
     columns = [f.name for f in schemas.RAW_PAGES.fields]
 
-    def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read_keys(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         transport = factory(options)
         for keys in batches:
             for member_id, page in zip(keys["member_id"].tolist(), keys["next_page"].tolist()):
                 key = None if pd.isna(member_id) else int(member_id)
                 url = ROSTER_URL if key is None else EXPENSES_URL.format(member_id=key)
                 params = ROSTER_PARAMS if key is None else EXPENSE_PARAMS
-                for row in read_key(transport, run_id, key, url, params, options, page):
-                    yield pd.DataFrame([row], columns=columns).astype({"member_id": "Int64", "page": "int32", "status": "Int32"})
+                yield from read_key(transport, run_id, key, url, params, options, page)
+
+    def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batched(read_keys(batches), PAGES_AT_ONCE):
+            yield pd.DataFrame(rows, columns=columns).astype({"member_id": "Int64", "page": "int32", "status": "Int32"})
 
     return read_partition
 
