@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum, ratio
@@ -62,15 +64,16 @@ def double_counted_claims(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_documents(stored: DataFrame, versions: DataFrame) -> DataFrame:
+def refreshed_documents(stored: DataFrame, versions: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Stored expenses with the newest incoming version of each document, and whether it ``amended`` them.
 
     ``versions`` are incoming expense rows with ``fetched_at``. Only versions under the document's stored member
-    count. Nothing is added or removed; a null in the newest version overwrites.
+    count. Nothing is added or removed; a null in the newest version overwrites. The columns ``keep`` of the stored
+    rows are carried along as they were.
     """
     newest = last_per_key(versions, ["doc_id", "member_id"], ("fetched_at", "run_id", "page", "pos"))
     found = stored.join(newest.select("doc_id", "member_id", F.struct(*AMENDABLE).alias("new")), ["doc_id", "member_id"], "left")
     known = F.col("new").isNotNull()
     same = F.col("new").eqNullSafe(F.struct(*AMENDABLE))
     value = lambda name: F.when(known, F.col(f"new.{name}")).otherwise(F.col(name)).alias(name)
-    return found.select("doc_id", "member_id", *map(value, AMENDABLE), (known & ~same).alias("amended"))
+    return found.select("doc_id", "member_id", *map(value, AMENDABLE), (known & ~same).alias("amended"), *keep)

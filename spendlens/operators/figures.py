@@ -1,13 +1,14 @@
 """Published monthly figures per party and category, kept current by the rows that changed.
 
-The figures are folded from a finer table, ``counts``, with one row per month, party, category and name: its documents and
-their total. Rows that leave the ledger are taken off it and rows that enter are added, so a change touches only its own
-groups. Names are kept apart because a name counts as a spender as long as one of its documents is left.
+The figures are folded from finer counts, with one row per month, party, category and name: its documents and their total.
+Rows that leave the ledger are taken off and rows that enter are added. The figures before and after are counted in the same
+pass, so the ledger is shuffled once for both. Names are kept apart because a name counts as a spender as long as one of its
+documents is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum
@@ -21,29 +22,40 @@ def name_counts(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*GROUP, "name").agg(F.count("*").alias("n_docs"), money_sum().alias("total"))
 
 
-def apply_changes(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """``counts`` after the ledger rows ``removed`` left and ``added`` came."""
-    minus = name_counts(removed).withColumns({"n_docs": -F.col("n_docs"), "total": -F.col("total")})
-    changed = counts.unionByName(minus).unionByName(name_counts(added))
-    merged = changed.groupBy(*GROUP, "name").agg(F.sum("n_docs").alias("n_docs"), money_sum("total").alias("total"))
-    return merged.where("n_docs <> 0")
+def changed_name_counts(ledger: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """:func:`name_counts` of the ledger, and again after the rows ``removed`` left and ``added`` came."""
+    times = lambda rows, before, after: rows.select(*GROUP, "name", "amount", F.lit(before).alias("before"), F.lit(after).alias("after"))
+    rows = times(ledger, 1, 1).unionByName(times(removed, 0, -1)).unionByName(times(added, 0, 1))
+    counts = [
+        count
+        for version in ("before", "after")
+        for count in (
+            F.sum(version).alias(f"n_docs_{version}"),
+            money_sum(F.col("amount") * F.col(version)).alias(f"total_{version}"),
+        )
+    ]
+    return rows.groupBy(*GROUP, "name").agg(*counts)
+
+
+def _figures(version: str = "") -> list[Column]:
+    n_docs = F.col(f"n_docs{version}")
+    return [
+        F.sum(n_docs).alias(f"n_docs{version}"),
+        F.count(F.when(n_docs != 0, F.col("name"))).alias(f"n_members{version}"),
+        money_sum(f"total{version}").alias(f"total{version}"),
+    ]
 
 
 def published_figures(counts: DataFrame) -> DataFrame:
     """Documents, distinct spenders and total of every month, party and category."""
-    return counts.groupBy(*GROUP).agg(
-        F.sum("n_docs").alias("n_docs"), F.count("name").alias("n_members"), money_sum("total").alias("total")
-    )
-
-
-def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Both versions of all figures side by side, 0 where a group has no documents, and whether any was ``revised``."""
-    versions = {"before": before, "after": after}
-    tagged = [df.select(*GROUP, *FIGURES, F.lit(name).alias("version")) for name, df in versions.items()]
-    pick = lambda figure, name: F.coalesce(F.max(F.when(F.col("version") == name, F.col(figure))), F.lit(0))
-    kinds = {"n_docs": "long", "n_members": "long", "total": "decimal(38,2)"}
-    sides = [pick(figure, name).cast(kinds[figure]).alias(f"{figure}_{name}") for name in versions for figure in FIGURES]
+    return counts.groupBy(*GROUP).agg(*_figures())
+
+
+def revisions(counts: DataFrame) -> DataFrame:
+    """Both versions of all figures side by side, 0 where a group has no documents, and whether any was ``revised``.
+
+    ``counts`` are those of :func:`changed_name_counts`.
+    """
     same = [F.col(f"{figure}_before") == F.col(f"{figure}_after") for figure in FIGURES]
-    # Grouping, unlike a join, treats null parties and categories as values of their own.
-    merged = tagged[0].unionByName(tagged[1]).groupBy(*GROUP).agg(*sides)
+    merged = counts.groupBy(*GROUP).agg(*_figures("_before"), *_figures("_after"))
     return merged.withColumn("revised", ~(same[0] & same[1] & same[2]))

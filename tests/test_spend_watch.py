@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from spendlens.operators import claims, figures, ingest, levels, suppliers
 from spendlens.operators.ledger import build_ledger
 from spendlens.plans import analytics, audit, ingestion, load
 from spendlens.plans import figures as publishing
+from spendlens.plans.store import Store
 from spendlens.plans.workspace import new_workspace
 from spendlens.schemas import EXPENSES
 from spendlens.sources.pages import expense_records
@@ -76,6 +78,19 @@ def test_revised_figures_equal_a_full_rebuild(spark, odd):
         assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
+def test_revising_figures_reads_the_stored_expenses_twice(spark, odd, monkeypatch, capsys):
+    """Once to find the changed documents and once to count them all: every pass may shuffle the whole store."""
+    for name in ("write_derived", "write_table"):
+        def explained(store, kind, load_id, df, write=getattr(Store, name)):
+            if kind in ("touched", "figures"):
+                df.explain()
+            return write(store, kind, load_id, df)
+
+        monkeypatch.setattr(Store, name, explained)
+    publishing.revise_published_figures(spark, odd)
+    assert len(re.findall(r"FileScan parquet.*expenses\.parquet", capsys.readouterr().out)) == 2
+
+
 def best_cuts(values, least=6):
     """The best segmentation by trying all."""
     n = len(values)
