@@ -12,7 +12,8 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     Links are rewritten in rounds until each node points at its component's smallest node:
     first every node passes its smallest neighbour to its larger neighbours, then to the
     smaller ones. The number of rounds grows with the logarithm of the longest path. No step gathers a
-    node's neighbours: minima are partial aggregates, and the joins split large keys. Each
+    node's neighbours: minima are partial aggregates, and the joins split large keys. No side of
+    a join is broadcast, so the driver's memory does not depend on the number of links. Each
     round is written under ``folder`` (shared storage), so a lost executor costs one round.
     """
     spark = links.sparkSession
@@ -37,6 +38,7 @@ def _to_larger(links: DataFrame) -> DataFrame:
     least = both.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("least"))
     return (
         links.withColumnRenamed("parent", "hub")
+        .hint("merge")
         .join(least.withColumnRenamed("node", "hub"), "hub")
         .select("node", F.col("least").alias("parent"))
         .distinct()
@@ -46,5 +48,5 @@ def _to_larger(links: DataFrame) -> DataFrame:
 def _to_smaller(links: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
-    others = links.join(least, "node").where("parent != least").select(F.col("parent").alias("node"), F.col("least").alias("parent"))
+    others = links.hint("merge").join(least, "node").where("parent != least").select(F.col("parent").alias("node"), F.col("least").alias("parent"))
     return others.unionByName(least.select("node", F.col("least").alias("parent"))).distinct()

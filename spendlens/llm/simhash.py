@@ -123,13 +123,14 @@ def _grouped(keyed: DataFrame, max_bits: int, first: Column) -> DataFrame:
     keyed.groupBy("fingerprint").agg(F.min(first).alias("first")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     found = connected_components(links(classes, max_bits), f"{folder}/components")
-    # Fingerprints without links are components of their own.
-    member = classes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    # Fingerprints without links are components of their own. These tables grow with the documents, so none is
+    # broadcast through the driver's memory, as small as their files may be.
+    member = classes.hint("merge").join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     groups = member.groupBy("component").agg(F.min("first").alias("group"))
-    member.join(groups, "component").select("fingerprint", "group").write.parquet(f"{folder}/groups")
-    return keyed.join(spark.read.parquet(f"{folder}/groups"), "fingerprint")
+    member.hint("merge").join(groups, "component").select("fingerprint", "group").write.parquet(f"{folder}/groups")
+    return keyed.hint("merge").join(spark.read.parquet(f"{folder}/groups"), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

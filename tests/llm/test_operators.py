@@ -10,7 +10,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontamination, languages, page_text, pieces, quality, quotations, secret_scan, shard_tree, simhash, toxicity
+from spendlens.llm import components, decontamination, languages, page_text, pieces, quality, quotations, secret_scan, shard_tree, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, fingerprint string, row string, key string"
 WORDS = "river stone light market garden winter paper silver window bridge yellow engine".split()
@@ -69,6 +69,17 @@ def test_links_are_joined_without_a_broadcast(spark, tmp_path, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_are_joined_without_a_broadcast(spark, tmp_path, capsys):
+    """All tables of the grouping grow with the documents, so none may pass through one process."""
+    spark.range(100).selectExpr("id AS node", "id DIV 10 AS parent").write.parquet(f"{tmp_path}/links")
+    links = spark.read.parquet(f"{tmp_path}/links")
+    documents = spark.range(20).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
+    for joined in (components._to_larger(links), components._to_smaller(links), simhash.near_duplicate_groups(documents)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_overlap_finds_every_run(spark):
     item, short = sentence(7, 14), "tiny benchmark item"
     cut = " ".join(item.split()[2:12])
